@@ -15,7 +15,8 @@ def _date(column: str, pattern: str, month_at: str, day_at: str) -> Column:
     parts = f"{year}, substr({column}, {month_at}, 2), substr({column}, {day_at}, 2)"
     return F.expr(
         f"""
-        CASE WHEN {column} RLIKE r'{pattern}' AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'
+        CASE WHEN {column} RLIKE r'{pattern}'
+                  AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'
              THEN try_cast(concat_ws('-', {parts}) AS date) END"""
     )
 

@@ -13,10 +13,10 @@ def _rough(column: str) -> str:
 
 def _decimal(column: str, precision: int, scale: int) -> str:
     # The magnitude is checked first: rounding 1e-999999999 exactly would stall the task.
+    size, sql_type = f"abs({_rough(column)})", f"decimal({precision},{scale})"
     return f"""
-        CASE WHEN abs({_rough(column)}) < 1e-{scale + 1} THEN CAST(0 AS decimal({precision},{scale}))
-             WHEN abs({_rough(column)}) <= 1e{precision - scale}
-             THEN try_cast({column} AS decimal({precision},{scale})) END"""
+        CASE WHEN {size} < 1e-{scale + 1} THEN CAST(0 AS {sql_type})
+             WHEN {size} <= 1e{precision - scale} THEN try_cast({column} AS {sql_type}) END"""
 
 
 def decimal_number(column: str, precision: int, scale: int) -> Column:

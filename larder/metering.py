@@ -46,7 +46,7 @@ class RowMeter:
         """Count the rows that satisfy each of ``predicates`` (label to SQL predicate)."""
         observation = Observation()
         self._observations.append(observation)
-        counters = (f"count_if({predicate}) AS `{label}`" for label, predicate in predicates.items())
+        counters = (f"count_if({test}) AS `{label}`" for label, test in predicates.items())
         return rows.observe(observation, *exprs(*counters))
 
     def __enter__(self) -> RowMeter:

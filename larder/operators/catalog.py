@@ -28,8 +28,9 @@ class Catalog:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` once per entry, with the entry's columns added."""
         if len(self._head) <= self._inline_limit:
-            constant = F.lit(f"[{','.join(self._head)}]")
-            return rows.select("*", F.inline(F.from_json(constant, ArrayType(self._entries.schema))))
+            as_json = F.lit(f"[{','.join(self._head)}]")
+            entries = F.from_json(as_json, ArrayType(self._entries.schema))
+            return rows.select("*", F.inline(entries))
         shards = self._entries.count() // self._inline_limit + 1
         sharded = self._entries.selectExpr("*", f"pmod(hash(*), {shards}) AS _shard")
         repeated = rows.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS _shard")

@@ -38,12 +38,13 @@ def short_days(contracts: DataFrame, meals: DataFrame, categories: DataFrame) ->
 def uncovered_days(contracts: DataFrame, meals: DataFrame, categories: DataFrame) -> DataFrame:
     """The months with a meal day on which no contract of the category runs."""
     uncovered = "FILTER (WHERE change_so_far = 0)"
+    demand = f"sum(diners) {uncovered} * max(cost_per_person)"
     return _per_month(
         _meal_days(_openings_and_closings(contracts, SERIES), meals, categories),
         f"count(*) {uncovered} AS uncovered_days",
         "count(*) AS meal_days",
         f"min(day) {uncovered} AS first_uncovered",
-        f"CAST(sum(diners) {uncovered} * max(cost_per_person) AS decimal(38,2)) AS uncovered_demand",
+        f"CAST({demand} AS decimal(38,2)) AS uncovered_demand",
     ).where("uncovered_days > 0")
 
 

@@ -70,7 +70,8 @@ def monthly_totals(deliveries: DataFrame, schools: DataFrame) -> DataFrame:
     """The value and number of accepted deliveries per school, by month and the largest first."""
     months = deliveries.groupBy("school_id", F.expr("last_day(delivery_date) AS month_end"))
     totals = months.agg(
-        *exprs("CAST(sum(total_price) AS decimal(38,2)) AS total_amount", "count(*) AS delivery_count")
+        F.expr("CAST(sum(total_price) AS decimal(38,2)) AS total_amount"),
+        F.expr("count(*) AS delivery_count"),
     )
     month = month_label("month_end").alias("month")
     return (
@@ -101,7 +102,8 @@ def school_reach(deliveries: DataFrame) -> DataFrame:
     months = deliveries.groupBy("supplier_id", F.expr("last_day(delivery_date) AS month_end")).agg(
         *exprs("count(*) AS deliveries", f"hll_sketch_agg(school_id, {SKETCH_BITS}) AS schools")
     )
-    periods = months.withColumn("period", F.explode(F.array(month_label("month_end"), F.lit("all"))))
+    period = F.explode(F.array(month_label("month_end"), F.lit("all")))
+    periods = months.withColumn("period", period)
     return periods.groupBy("supplier_id", "period").agg(
         *exprs(
             "sum(deliveries) AS delivery_count",
@@ -138,7 +140,7 @@ def double_entries(deliveries: DataFrame) -> DataFrame:
 
 
 def supplier_days(deliveries: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """The count and value of accepted deliveries per supplier and day, and of those entered late."""
+    """Count and value of accepted deliveries per supplier and day, and of those entered late."""
     # Counted from the epoch, the day of entry is its UTC date in any session time zone.
     entry_day = "floor(unix_seconds(created_at) / 86400)"
     late = f"{entry_day} - unix_date(delivery_date) > {late_after_days}"

@@ -105,12 +105,12 @@ def keyword_coverage(feed: DataFrame) -> DataFrame:
     """
     title_kinds = feed.groupBy(keyword_bits("raw_contract_name").alias("found")).count()
 
-    def rule(number: int, keyword: str, category: str, **conditions: str) -> tuple[str, ...]:
+    def rule(number: int, keyword: str, category: str, **tests: str) -> tuple[str, ...]:
         return (
             f"{number} AS rule_no",
             f"string({keyword}) AS keyword",
             f"{literal(category)} AS category",
-            *(f"coalesce(sum(if({test}, count, 0)), 0) AS {name}" for name, test in conditions.items()),
+            *(f"coalesce(sum(if({test}, count, 0)), 0) AS {name}" for name, test in tests.items()),
         )
 
     rules = []

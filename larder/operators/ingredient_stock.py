@@ -133,11 +133,10 @@ def use_oldest_first(
         F.expr("sum(quantity) AS quantity")
     )
     closing_day = arrivals.select("day").union(needs.select("day")).selectExpr("max(day) + 1")
+    arrival = "struct(day, quantity AS delivered, quantity AS fresh)"
+    expiry = "struct(day + greatest(shelf_life, 0) AS day, NULL AS delivered, -quantity AS fresh)"
     lots = arrivals.join(ingredients, "ingredient_id").selectExpr(
-        *_SHELF,
-        """inline(array(
-               struct(day, quantity AS delivered, quantity AS fresh),
-               struct(day + greatest(shelf_life, 0) AS day, NULL AS delivered, -quantity AS fresh)))""",
+        *_SHELF, f"inline(array({arrival}, {expiry}))"
     )
     events = stack([lots.where(F.col("day") <= closing_day.scalar()), needs])
     so_far = "PARTITION BY school_id, ingredient_id ORDER BY day ROWS UNBOUNDED PRECEDING"

@@ -54,7 +54,9 @@ def orphans(tables: Tables) -> DataFrame:
     """
     children = [table for table in tables if table.parents]
     masters = dict.fromkeys(parent for table in children for parent in table.parents)
-    links = [(table.name, parent.id_column) for table in children for parent in table.parents]
+    links = ", ".join(
+        f"('{table.name}', '{parent.id_column}')" for table in children for parent in table.parents
+    )
 
     def uses(table: Table) -> DataFrame:
         columns = [parent.id_column for parent in table.parents]
@@ -69,7 +71,7 @@ def orphans(tables: Tables) -> DataFrame:
     )
     checked = stack(map(uses, children)).join(known, ["column_name", "id"], "left")
     every_link = checked.sparkSession.sql(
-        f"SELECT *, 0L AS uses FROM VALUES {', '.join(map(repr, links))} AS t(table_name, column_name)"
+        f"SELECT *, 0L AS uses FROM VALUES {links} AS links(table_name, column_name)"
     )
     orphaned = "id IS NOT NULL AND is_known IS NULL"
     return (

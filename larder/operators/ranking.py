@@ -27,4 +27,5 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
         shifts[slice_no] = position - first_serial
         position += row_count
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
-    return sliced.select((F.col("_serial") + shift).alias("position"), "*").drop("_slice", "_serial")
+    numbered = sliced.select((F.col("_serial") + shift).alias("position"), "*")
+    return numbered.drop("_slice", "_serial")

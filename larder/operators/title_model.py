@@ -47,9 +47,9 @@ def suggest_categories(cleaned: DataFrame, stored: DataFrame, categories: DataFr
     )
     to_id = IndexToString(inputCol="prediction", outputCol="id", labels=labels.labelsArray[0])
     undecided = _with_words(cleaned.where(keyword_bits("raw_contract_name") == 0))
-    suggestions = to_id.transform(classifier.transform(hashing.transform(undecided))).withColumns(
-        {"category_id": F.expr("bigint(id)"), "confidence": F.array_max(vector_to_array("probability"))}
-    )
+    classified = to_id.transform(classifier.transform(hashing.transform(undecided)))
+    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
+    suggestions = classified.select("*", F.expr("bigint(id) AS category_id"), confidence)
     return suggestions.join(categories, "category_id", "left").selectExpr(
         "line_no",
         "raw_contract_name",

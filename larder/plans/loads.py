@@ -127,10 +127,7 @@ def load_downloaded_files(
     store = Store(spark, data_dir, work_dir)
     reports = Reports(store, "load_downloaded_files")
     files = store.read(SOURCE_FILES) if files is None else files
-
-    def feed(kind: str) -> DataFrame:
-        return csv_files.as_feed(csv_files.read_records(files, [kind]))
-
+    feed = partial(csv_files.as_feed, files)
     schools, _ = run_together(
         spark,
         lambda: steps.store_schools(store, steps.school_master(files, reports), reports),
@@ -166,6 +163,13 @@ def load_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return stack(written).select("delivery_id", "status", "total_price")
 
 
+def compact_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite each table that loads have added to as one folder, and tell what the tables hold."""
+    store = Store(spark, data_dir, work_dir)
+    run_together(spark, *(partial(store.compact, table) for table in STORE_TABLES))
+    return integrity.extents(store.read_by_table(*STORE_TABLES))
+
+
 def _summary(table: Table, growth: steps.Growth, measure: str | None) -> DataFrame:
     total = f"coalesce(sum({measure}) FILTER (WHERE is_new), 0)" if measure else "NULL"
     return growth.after().selectExpr(

@@ -128,7 +128,9 @@ new_contracts AS (
 
 ACCEPTED_DELIVERIES = """
 priced_deliveries AS (
-    SELECT *, round(quantity::DECIMAL(20,2) * unit_price, 2) AS total_price FROM deliveries),
+    SELECT delivery_id, school_id, ingredient_id, supplier_id, delivery_date, quantity, unit_price,
+           round(quantity::DECIMAL(20,2) * unit_price, 2) AS total_price, created_at
+    FROM deliveries),
 accepted AS (
     SELECT * FROM priced_deliveries
     WHERE delivery_date IS NOT NULL AND quantity > 0 AND unit_price > 0

@@ -143,7 +143,7 @@ def require_some_recipe(result: DataFrame, meals: DataFrame, recipes: DataFrame)
 
 
 def demand_history(store: Store, meals: DataFrame, long_lag: int) -> DataFrame:
-    """The daily demand of ``meals`` with its features, kept for the many passes that models make."""
+    """The daily demand of ``meals`` with its features, kept for the passes that models make."""
     recipes = store.read(RECIPES)
     with RowMeter("ingredient demand") as meter:
         daily = demand.daily_demand(plannable_meals(meals, recipes, meter), recipes)

@@ -25,7 +25,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders in ``parent`` that hold a file called ``file_name``."""
     file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ()]
+    matches = file_system.globStatus(pattern) or ()
+    return [match.getPath().getParent().getName() for match in matches]
 
 
 def touch(spark: SparkSession, path: str) -> None:

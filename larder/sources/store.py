@@ -130,7 +130,7 @@ class Store:
         )
 
     def written_by(self, stream: str, table: Table, extra_columns: str = "") -> DataFrame:
-        """The rows that a stream's batches wrote, with ``extra_columns`` (DDL) that they carried."""
+        """The rows that a stream's batches wrote, with their ``extra_columns`` (as DDL)."""
         paths = [
             self._path(commit)
             for commit in self._commits(table)
@@ -231,7 +231,8 @@ class Store:
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    require_columns(rows, (name for name in table.columns if name not in table.defaults), table.name)
+    without_default = (name for name in table.columns if name not in table.defaults)
+    require_columns(rows, without_default, table.name)
     present = rows.columns
     declared = [
         f"CAST({name if name in present else table.defaults[name]} AS {sql_type}) AS {name}"

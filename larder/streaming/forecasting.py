@@ -58,7 +58,7 @@ def stream_demand_features(
     pacing: Pacing = Pacing(),
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Keep the feature table current as meal lines arrive; a late meal revises the rows after it."""
+    """Keep the feature table current as meal lines arrive; a late meal revises later rows."""
     store = Store(spark, data_dir, work_dir)
     table = feature_table("demand_features", settings)
     revise = partial(_revise_features, store.read(RECIPES), table, settings.long_lag)

@@ -35,7 +35,11 @@ QUARANTINED_FILES = Table(
 STAGING_TABLES = {
     kind: Table(
         f"staged_{kind}",
-        {"file_id": "bigint", "row_no": "bigint"} | dict.fromkeys(csv_files.columns_of(kind), "string"),
+        {
+            "file_id": "bigint",
+            "row_no": "bigint",
+            **dict.fromkeys(csv_files.columns_of(kind), "string"),
+        },
         key=("file_id", "row_no"),
     )
     for kind in REQUIRED_HEADERS
