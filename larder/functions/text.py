@@ -26,8 +26,8 @@ def _trim(column: str) -> str:
     return f"trim(BOTH {_WHITE_SPACE_SQL} FROM {column})"
 
 
-def _has_value(column: str) -> str:
-    return f"{_trim(column)} NOT IN ({literal_list(MISSING_TOKENS)})"
+def _has_value(text: str) -> str:
+    return f"{text} NOT IN ({literal_list(MISSING_TOKENS)})"
 
 
 def trimmed(column: str) -> Column:
@@ -35,14 +35,14 @@ def trimmed(column: str) -> Column:
     return F.expr(_trim(column))
 
 
-def cell_value(column: str) -> Column:
-    """The trimmed text, or null if the cell is missing."""
-    return F.expr(f"CASE WHEN {_has_value(column)} THEN {_trim(column)} END")
+def unless_missing(column: str) -> Column:
+    """Trimmed text as it is, or null if it stands for a missing value."""
+    return F.expr(f"CASE WHEN {_has_value(column)} THEN {column} END")
 
 
 def cell_as_written(column: str) -> Column:
     """The text with its padding, or null if the cell is missing."""
-    return F.expr(f"CASE WHEN {_has_value(column)} THEN {column} END")
+    return F.expr(f"CASE WHEN {_has_value(_trim(column))} THEN {column} END")
 
 
 def normal_form(column: str) -> Column:

@@ -3,7 +3,7 @@
 ``line_no`` may be of any type that sorts, as long as no two lines share it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from larder.functions.dates import any_date, calendar_columns, compact_date
 from larder.functions.labels import title_category
 from larder.functions.numbers import clipped_rate, decimal_number, whole_number
 from larder.functions.sql import first_that_applies
-from larder.functions.text import cell_as_written, cell_value, trimmed
+from larder.functions.text import cell_as_written, trimmed, unless_missing
 from larder.operators.keyed import first_per_key
 from larder.schemas import CONTRACT_FEED, MEAL_FEED, Table
 from larder.settings import waste_ceiling
@@ -21,6 +21,7 @@ from larder.vocabulary import DEFAULT_CATEGORY
 
 MEAL_KEY = ("school_name", "meal_date", "menu_type")
 CONTRACT_DATES = ("contract_date", "delivery_start", "delivery_end")
+_FREE_TEXT = ("raw_contract_name", "school_region", "supplier_region")
 
 # Why a line is invalid, by precedence.
 MEAL_DEFECTS = {
@@ -39,14 +40,9 @@ CONTRACT_DEFECTS = {
 def parse_meal_lines(feed: DataFrame, waste_unit: str = "percent") -> DataFrame:
     """Every line with typed cells and its ``defect``, which is null for a valid line."""
     ceiling = waste_ceiling(waste_unit)
-    cells = _with_all_cells(feed, MEAL_FEED).withColumns(
-        {
-            **{name: cell_value(name) for name in ("school_name", "menu_type")},
-            **{name: trimmed(name) for name in ("meal_date", "actual_meal_cnt", "waste_rate")},
-        }
-    )
-    typed = cells.withColumns(
+    typed = _trimmed_cells(feed, MEAL_FEED).withColumns(
         {
+            **{name: unless_missing(name) for name in ("school_name", "menu_type")},
             "meal_date": compact_date("meal_date"),
             "actual_meal_cnt": whole_number("actual_meal_cnt"),
             "waste_rate": clipped_rate("waste_rate", ceiling),
@@ -57,15 +53,10 @@ def parse_meal_lines(feed: DataFrame, waste_unit: str = "percent") -> DataFrame:
 
 def parse_contract_lines(feed: DataFrame) -> DataFrame:
     """Every line with typed cells and its ``defect``, which is null for a valid line."""
-    cells = _with_all_cells(feed, CONTRACT_FEED).withColumns(
-        {
-            **{name: cell_value(name) for name in ("school_name", "supplier_name")},
-            **{name: trimmed(name) for name in (*CONTRACT_DATES, "contract_amount")},
-            **{name: cell_as_written(name) for name in CONTRACT_FEED.optional},
-        }
-    )
-    typed = cells.withColumns(
+    typed = _trimmed_cells(feed, CONTRACT_FEED, but=_FREE_TEXT).withColumns(
         {
+            **{name: unless_missing(name) for name in ("school_name", "supplier_name")},
+            **{name: cell_as_written(name) for name in _FREE_TEXT},
             **{name: any_date(name) for name in CONTRACT_DATES},
             "contract_amount": decimal_number("contract_amount", 15, 2),
         }
@@ -88,10 +79,11 @@ def clean_contracts(feed: DataFrame, default_category: str = DEFAULT_CATEGORY) -
     return first_per_key(valid, cells, "line_no").withColumn("category", category)
 
 
-def _with_all_cells(feed: DataFrame, table: Table) -> DataFrame:
+def _trimmed_cells(feed: DataFrame, table: Table, but: Sequence[str] = ()) -> DataFrame:
     require_columns(feed, table.required, table.name)
-    absent = [name for name in table.optional if name not in feed.columns]
-    return feed.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent)) if absent else feed
+    if absent := [name for name in table.optional if name not in feed.columns]:
+        feed = feed.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent))
+    return feed.withColumns({name: trimmed(name) for name in table.text_columns if name not in but})
 
 
 def _with_defect(typed: DataFrame, defects: Mapping[str, str]) -> DataFrame:

@@ -97,14 +97,14 @@ def fulfilment(
 ) -> DataFrame:
     """Contracted money against the accepted deliveries made within and outside any contract."""
     named = categories.selectExpr("category_name AS category", "category_id")
-    category_of = ingredients.join(last_per_key(named, ["category"], "category_id"), "category")
+    categorised = deliveries.join(ingredients, "ingredient_id").join(
+        last_per_key(named, ["category"], "category_id"), "category"
+    )
     events = stack(
         [
             contracts.selectExpr(*_DEAL, "delivery_start AS day", "contract_amount"),
             _openings_and_closings(contracts, _DEAL),
-            deliveries.join(category_of, "ingredient_id").selectExpr(
-                *_DEAL, "delivery_date AS day", "total_price"
-            ),
+            categorised.selectExpr(*_DEAL, "delivery_date AS day", "total_price"),
         ]
     )
     so_far = f"PARTITION BY {', '.join(_DEAL)} ORDER BY day ROWS UNBOUNDED PRECEDING"

@@ -1,10 +1,11 @@
 """What is wrong with the exports, and what a load would lose by it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.labels import keyword_bits
 from larder.functions.sql import exprs, literal
-from larder.functions.text import cell_value, normal_form, trimmed
+from larder.functions.text import normal_form, trimmed, unless_missing
 from larder.operators.cleaning import MEAL_KEY
 from larder.operators.demand import usable_recipes
 from larder.operators.tally import stack, tally
@@ -74,12 +75,9 @@ def unplanned_menus(meals: DataFrame, recipes: DataFrame) -> DataFrame:
 
 def supplier_spellings(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The spellings that share a normal form with another, and the one to prefer among them."""
-    mentions = stack(
-        [
-            feed.select(cell_value("supplier_name").alias("supplier_name"), *exprs("1 AS lines")),
-            suppliers.select(trimmed("supplier_name").alias("supplier_name"), *exprs("0 AS lines")),
-        ]
-    )
+    name = trimmed("supplier_name").alias("supplier_name")
+    exported = feed.select(name).select(unless_missing("supplier_name"), F.lit(1))
+    mentions = suppliers.select(name, F.expr("0 AS lines")).union(exported)
     spellings = materialize(
         mentions.where("supplier_name != ''")
         .groupBy("supplier_name")
@@ -133,7 +131,8 @@ def keyword_coverage(feed: DataFrame) -> DataFrame:
 
 def profile_columns(feed: DataFrame, table: Table) -> DataFrame:
     """Missing cells, padding, length and estimated distinct values of each text column."""
-    values = feed.withColumns({f"{name}_value": cell_value(name) for name in table.text_columns})
+    cells = {f"{name}_value": trimmed(name) for name in table.text_columns}
+    values = feed.withColumns(cells).withColumns({name: unless_missing(name) for name in cells})
     return tally(
         values,
         (

@@ -1,4 +1,10 @@
-"""Accepted deliveries against what the recipes of the stored meals need, in physical units."""
+"""Accepted deliveries against what the recipes of the stored meals need, in physical units.
+
+A need is a meal's headcount times a recipe's quantity, both above 0, for a known school and
+ingredient. Meals are summed per day or month before recipes multiply them.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,47 +13,58 @@ from larder.functions.dates import month_label
 from larder.functions.sql import exprs
 from larder.operators.keyed import last_per_key
 from larder.operators.tally import stack
+from larder.session import shuffle_width
 
 _SHELF = ("school_id", "ingredient_id")
+_MENU = ("school_id", "menu_type")
 _QUANTITY = "decimal(38,4)"
 
 
-def recipe_needs(
-    meals: DataFrame, recipes: DataFrame, schools: DataFrame, day: str = "meal_date"
-) -> DataFrame:
-    """The quantity ``needed`` per known school, ingredient, menu and ``day`` (an SQL expression).
+class Kitchens(NamedTuple):
+    """The tables that tell what comes into the schools' kitchens and what they need."""
 
-    Meals are summed before recipes multiply them; ``meal_rows`` counts those behind each row.
-    """
-    servings = (
-        meals.where("actual_meal_cnt > 0")
-        .groupBy("school_id", "menu_type", F.expr(f"{day} AS day"))
-        .agg(*exprs("sum(actual_meal_cnt) AS diners", "count(*) AS meal_rows"))
-    )
-    return (
-        servings.join(schools.select("school_id"), "school_id")
-        .join(recipes.where("qty_per_meal > 0"), "menu_type")
-        .selectExpr(*_SHELF, "day", "diners * qty_per_meal AS needed", "meal_rows")
-    )
+    deliveries: DataFrame
+    meals: DataFrame
+    recipes: DataFrame
+    schools: DataFrame
+    ingredients: DataFrame
+
+    def planned_meals(self) -> DataFrame:
+        """The meals that have a need."""
+        eaten = self.meals.where("actual_meal_cnt > 0").join(self.schools, "school_id", "left_semi")
+        return eaten.join(self.portions(), "menu_type", "left_semi")
+
+    def servings(self, day: str) -> DataFrame:
+        """``diners`` and ``meal_rows`` per school, menu and ``day`` (an SQL expression)."""
+        days = self.planned_meals().groupBy(*_MENU, F.expr(f"{day} AS day"))
+        return days.agg(*exprs("sum(actual_meal_cnt) AS diners", "count(*) AS meal_rows"))
+
+    def arrivals(self, day: str) -> DataFrame:
+        """The quantity ``delivered`` per school, ingredient and ``day`` (an SQL expression)."""
+        days = self.deliveries.groupBy(*_SHELF, F.expr(f"{day} AS day"))
+        return days.agg(F.expr("sum(quantity) AS delivered"))
 
+    def portions(self) -> DataFrame:
+        """The recipe rows that need some of a known ingredient."""
+        needed = self.recipes.where("qty_per_meal > 0")
+        return needed.join(self.ingredients, "ingredient_id", "left_semi")
 
-def monthly_levels(
-    deliveries: DataFrame,
-    meals: DataFrame,
-    recipes: DataFrame,
-    schools: DataFrame,
-    ingredients: DataFrame,
-) -> DataFrame:
+
+def monthly_levels(kitchens: Kitchens) -> DataFrame:
     """The running difference of delivered and needed quantities, against the minimum stock."""
-    arrivals = deliveries.groupBy(*_SHELF, F.expr("last_day(delivery_date) AS day")).agg(
-        F.expr("sum(quantity) AS delivered")
+    needs = (
+        kitchens.servings("last_day(meal_date)")
+        .join(kitchens.portions(), "menu_type")
+        .selectExpr(*_SHELF, "day", "diners * qty_per_meal AS needed")
     )
-    needs = recipe_needs(meals, recipes, schools, day="last_day(meal_date)")
     so_far = "PARTITION BY school_id, ingredient_id ORDER BY day ROWS UNBOUNDED PRECEDING"
     return (
-        _sum_per_day(stack([arrivals, needs]), "delivered", "needed")
+        stack([kitchens.arrivals("last_day(delivery_date)"), needs])
+        .repartition(*_SHELF)
+        .groupBy(*_SHELF, "day")
+        .agg(*exprs(_total("delivered"), _total("needed")))
         .selectExpr("*", f"sum(delivered - needed) OVER ({so_far}) AS stock_diff")
-        .join(ingredients, "ingredient_id")
+        .join(kitchens.ingredients, "ingredient_id")
         .selectExpr(
             *_SHELF,
             "day AS log_date",
@@ -59,52 +76,60 @@ def monthly_levels(
     )
 
 
-def recipe_costs(
-    deliveries: DataFrame,
-    meals: DataFrame,
-    recipes: DataFrame,
-    schools: DataFrame,
-    ingredients: DataFrame,
-    categories: DataFrame,
-) -> DataFrame:
+def recipe_costs(kitchens: Kitchens, categories: DataFrame) -> DataFrame:
     """The monthly cost of each category's needs, at each school's latest price on the day.
 
-    Prices and needs share one timeline per school and ingredient, along which the last price is
-    carried forward, so no need is compared with more than one delivery.
+    Prices and meals share one timeline per school and ingredient, along which the last price is
+    carried forward, so no need is compared with more than one delivery. The days are shuffled by
+    school before recipes multiply them, and not again after.
     """
-    prices = deliveries.groupBy(*_SHELF, F.expr("delivery_date AS day")).agg(
-        F.expr("max_by(unit_price, delivery_id) AS price")
-    )
+    prices = kitchens.deliveries.groupBy(
+        "school_id", *exprs("ingredient_id AS priced_id", "delivery_date AS day")
+    ).agg(F.expr("max_by(unit_price, delivery_id) AS price"))
     so_far = """PARTITION BY school_id, ingredient_id ORDER BY day, price NULLS LAST
                 ROWS UNBOUNDED PRECEDING"""
-    costs = (
-        stack([prices, recipe_needs(meals, recipes, schools)])
+    by_portion = (
+        stack([prices, kitchens.servings("meal_date")])
+        .repartition(shuffle_width(prices.sparkSession), "school_id")
+        .join(kitchens.portions(), "menu_type", "left")
+        .withColumn("ingredient_id", F.coalesce("ingredient_id", "priced_id"))
+        .where("ingredient_id IS NOT NULL")
         .selectExpr("*", f"last(price) IGNORE NULLS OVER ({so_far}) AS latest_price")
-        .where("needed IS NOT NULL")
-        .join(ingredients, "ingredient_id")
-        .groupBy("category", F.expr("last_day(day) AS month_end"))
+        .where("diners IS NOT NULL")
+        .groupBy("ingredient_id", "qty_per_meal", F.expr("trunc(day, 'month') AS month_start"))
+        .agg(
+            *exprs(
+                "sum(meal_rows) AS needs",
+                "sum(if(latest_price IS NULL, meal_rows, 0)) AS unpriced",
+                "sum(diners * latest_price) AS cost_per_unit",
+            )
+        )
+    )
+    costs = (
+        by_portion.join(kitchens.ingredients, "ingredient_id")
+        .groupBy("category", "month_start")
         .agg(
             *exprs(
-                "sum(meal_rows) AS need_rows",
-                "sum(if(latest_price IS NULL, meal_rows, 0)) AS unpriced_rows",
-                "CAST(coalesce(sum(needed * latest_price), 0) AS decimal(38,2)) AS cost",
+                "sum(needs) AS need_rows",
+                "sum(unpriced) AS unpriced_rows",
+                "CAST(coalesce(sum(cost_per_unit * qty_per_meal), 0) AS decimal(38,2)) AS cost",
             )
         )
     )
     diners = (
-        meals.where("actual_meal_cnt > 0")
-        .groupBy(F.expr("last_day(meal_date) AS month_end"))
+        kitchens.meals.where("actual_meal_cnt > 0")
+        .groupBy(F.expr("trunc(meal_date, 'month') AS month_start"))
         .agg(F.expr("sum(actual_meal_cnt) AS diners"))
     )
     assumed = categories.selectExpr(
         "category_name AS category", "category_id", "cost_per_person AS assumed_cost"
     )
     return (
-        costs.join(diners, "month_end")
+        costs.join(diners, "month_start")
         .join(last_per_key(assumed, ["category"], "category_id"), "category", "left")
         .select(
             "category",
-            month_label("month_end").alias("month"),
+            month_label("month_start").alias("month"),
             "need_rows",
             "unpriced_rows",
             "cost",
@@ -114,62 +139,81 @@ def recipe_costs(
     )
 
 
-def use_oldest_first(
-    deliveries: DataFrame,
-    meals: DataFrame,
-    recipes: DataFrame,
-    schools: DataFrame,
-    ingredients: DataFrame,
-) -> DataFrame:
+def use_oldest_first(kitchens: Kitchens) -> DataFrame:
     """How much of each school's ingredient is used, lacking, expired and left over.
 
     No queue of lots is kept. Since the oldest are used first, the stock is always the newest part
     of the deliveries, so expiry only caps it at the quantity delivered within the shelf life.
-    That leaves a fold over the days of a series, which the calendar bounds.
+    That leaves a fold over the events of a series: a few per day, so the calendar bounds them.
     """
-    known_recipes = recipes.join(ingredients, "ingredient_id", "left_semi")
-    needs = recipe_needs(meals, known_recipes, schools, day="bigint(unix_date(meal_date))")
-    arrivals = deliveries.groupBy(*_SHELF, F.expr("bigint(unix_date(delivery_date)) AS day")).agg(
-        F.expr("sum(quantity) AS quantity")
+    # Within a day, deliveries come first, then expiry, then use.
+    arrive, expire, use = range(3)
+
+    def events(rows: str, day: str, kind: int, quantity: str) -> str:
+        event = f"3 * ({day}) + {kind} AS time, CAST({quantity} AS {_QUANTITY}) AS quantity"
+        return f"transform({rows}, row -> struct({event}))"
+
+    spoilt = "filter(lots, row -> row.day + life <= closing_day)"
+    arrivals = events("lots", "row.day", arrive, "row.delivered")
+    expiries = events(spoilt, "row.day + life", expire, "row.delivered")
+    uses = events("menu.meals", "row.day", use, "row.diners * menu.qty_per_meal")
+    nothing = f"CAST(0 AS {_QUANTITY})"
+    outcome = f"""
+        aggregate(
+            sort_array(concat({arrivals}, {expiries}, flatten(transform(menus, menu -> {uses})))),
+            struct({nothing} AS stock, {nothing} AS in_date, {nothing} AS used),
+            (now, next) -> CASE pmod(next.time, 3)
+                WHEN {arrive} THEN struct(now.stock + next.quantity AS stock,
+                                          now.in_date + next.quantity AS in_date, now.used AS used)
+                WHEN {expire} THEN struct(least(now.stock, now.in_date - next.quantity) AS stock,
+                                          now.in_date - next.quantity AS in_date, now.used AS used)
+                ELSE struct(greatest(now.stock - next.quantity, 0) AS stock, now.in_date AS in_date,
+                            now.used + least(now.stock, next.quantity) AS used) END)"""
+    return (
+        _lots_and_menus(kitchens)
+        .selectExpr("*", f"inline(array({outcome}))")
+        .selectExpr(
+            *_SHELF,
+            "delivered",
+            "used",
+            "needed - used AS unmet",
+            "delivered - used - stock AS expired",
+            "stock AS closing_stock",
+        )
     )
-    closing_day = arrivals.select("day").union(needs.select("day")).selectExpr("max(day) + 1")
-    arrival = "struct(day, quantity AS delivered, quantity AS fresh)"
-    expiry = "struct(day + greatest(shelf_life, 0) AS day, NULL AS delivered, -quantity AS fresh)"
-    lots = arrivals.join(ingredients, "ingredient_id").selectExpr(
-        *_SHELF, f"inline(array({arrival}, {expiry}))"
+
+
+def _lots_and_menus(kitchens: Kitchens) -> DataFrame:
+    """One row per school and ingredient with its daily deliveries and its menus' daily meals."""
+    delivery_day, meal_day = "bigint(unix_date(delivery_date))", "bigint(unix_date(meal_date))"
+    lots = "sort_array(collect_list(struct(day, delivered))) AS lots"
+    supply = kitchens.arrivals(delivery_day).groupBy(*_SHELF).agg(*exprs(lots, _total("delivered")))
+    needs = (
+        kitchens.servings(meal_day)
+        .groupBy(*_MENU)
+        .agg(*exprs("sort_array(collect_list(struct(day, diners))) AS meals", "sum(diners) AS fed"))
+        .join(kitchens.portions(), "menu_type")
+        .selectExpr(*_SHELF, "struct(qty_per_meal, meals) AS menu", "fed * qty_per_meal AS needed")
     )
-    events = stack([lots.where(F.col("day") <= closing_day.scalar()), needs])
-    so_far = "PARTITION BY school_id, ingredient_id ORDER BY day ROWS UNBOUNDED PRECEDING"
-    series = (
-        _sum_per_day(events, "delivered", "needed", "fresh")
-        .selectExpr("*", f"sum(fresh) OVER ({so_far}) AS in_date")
+    all_days = stack(
+        [
+            kitchens.deliveries.selectExpr(f"{delivery_day} AS day"),
+            kitchens.planned_meals().selectExpr(f"{meal_day} AS day"),
+        ]
+    )
+    return (
+        stack([supply, needs])
+        .repartition(shuffle_width(supply.sparkSession), *_SHELF)
         .groupBy(*_SHELF)
         .agg(
-            *exprs(
-                "sum(delivered) AS delivered",
-                "sum(needed) AS needed",
-                "sort_array(collect_list(struct(day, delivered, needed, in_date))) AS days",
-            )
+            *exprs("flatten(collect_list(lots)) AS lots", "collect_list(menu) AS menus"),
+            *exprs(_total("delivered"), _total("needed")),
         )
-    )
-    usable = "least(state.stock + today.delivered, today.in_date)"
-    outcome = f"""
-        aggregate(
-            days,
-            struct(CAST(0 AS {_QUANTITY}) AS stock, CAST(0 AS {_QUANTITY}) AS used),
-            (state, today) -> struct(greatest({usable} - today.needed, 0) AS stock,
-                                     state.used + least({usable}, today.needed) AS used))"""
-    return series.selectExpr("*", f"inline(array({outcome}))").selectExpr(
-        *_SHELF,
-        "delivered",
-        "used",
-        "needed - used AS unmet",
-        "delivered - used - stock AS expired",
-        "stock AS closing_stock",
+        .join(kitchens.ingredients, "ingredient_id")
+        .withColumn("life", F.expr("greatest(shelf_life, 0)"))
+        .withColumn("closing_day", all_days.selectExpr("max(day) + 1").scalar())
     )
 
 
-def _sum_per_day(events: DataFrame, *quantities: str) -> DataFrame:
-    """Add up already summed events, shuffled by series so that a window can follow in place."""
-    totals = (f"CAST(coalesce(sum({name}), 0) AS {_QUANTITY}) AS {name}" for name in quantities)
-    return events.repartition(*_SHELF).groupBy(*_SHELF, "day").agg(*exprs(*totals))
+def _total(quantity: str) -> str:
+    return f"CAST(coalesce(sum({quantity}), 0) AS {_QUANTITY}) AS {quantity}"

@@ -23,7 +23,7 @@ def needs_per_meal(
         .selectExpr("school_name", "meal_date", "menu_type", "actual_meal_cnt")
         .repartitionByRange(shuffle_width(meals.sparkSession), "meal_date", "school_name")
     )
-    needs = named_meals.join(recipes.join(ingredients, "ingredient_id"), "menu_type").selectExpr(
+    needs = named_meals.join(recipes, "menu_type").join(ingredients, "ingredient_id").selectExpr(
         *named_meals.columns,
         "ingredient_name",
         "category",

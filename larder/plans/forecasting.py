@@ -48,7 +48,11 @@ def chronological_split(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Describe the earlier training set and the later test set; no model sees the future."""
-    return date_split.describe_split(demand_features(spark, data_dir, work_dir, settings), settings)
+    store = Store(spark, data_dir, work_dir)
+    recipes = store.read(RECIPES)
+    daily = demand.daily_demand(demand.with_recipe_flag(_exported_meals(store), recipes), recipes)
+    history = demand.with_history(daily, settings.long_lag)
+    return date_split.describe_split(demand.feature_rows(history, settings.long_lag), settings)
 
 
 def linear_demand_model(

@@ -41,7 +41,7 @@ def create_store(spark: SparkSession, data_dir: str, work_dir: str | None = None
     writes = (partial(store.stage, table, rows, REPLACE) for table, rows in contents.items())
     for staged in run_together(spark, *writes):
         store.publish(staged)
-    if absent := [table.name for table in STORE_TABLES if not store.exists(table)]:
+    if absent := [table.name for table in STORE_TABLES if not store.snapshot_folder(table)]:
         raise LarderError(f"these tables were written but cannot be found: {', '.join(absent)}")
     return integrity.extents(store.read_by_table(*STORE_TABLES))
 

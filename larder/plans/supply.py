@@ -16,8 +16,6 @@ from larder.schemas import (
 )
 from larder.sources.store import Store
 
-_KITCHEN = (DELIVERIES, MEAL_RECORDS, RECIPES, SCHOOLS, INGREDIENTS)
-
 
 def runout_dates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the first meal day of each month on which a category's contracted money is used up."""
@@ -80,7 +78,7 @@ def ingredient_stock_levels(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Balance delivered quantities against recipe needs; flag months that end below the minimum."""
-    return ingredient_stock.monthly_levels(*_read(Store(spark, data_dir, work_dir), *_KITCHEN))
+    return ingredient_stock.monthly_levels(_kitchens(Store(spark, data_dir, work_dir)))
 
 
 def ingredient_cost_per_person(
@@ -88,12 +86,17 @@ def ingredient_cost_per_person(
 ) -> DataFrame:
     """Price the recipes at the latest delivery prices, to check the cost the balance assumes."""
     store = Store(spark, data_dir, work_dir)
-    return ingredient_stock.recipe_costs(*_read(store, *_KITCHEN, CATEGORIES))
+    return ingredient_stock.recipe_costs(_kitchens(store), store.read(CATEGORIES))
 
 
 def perishable_stock(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Use deliveries oldest first within their shelf life, to find what expires and what lacks."""
-    return ingredient_stock.use_oldest_first(*_read(Store(spark, data_dir, work_dir), *_KITCHEN))
+    return ingredient_stock.use_oldest_first(_kitchens(Store(spark, data_dir, work_dir)))
+
+
+def _kitchens(store: Store) -> ingredient_stock.Kitchens:
+    tables = _read(store, DELIVERIES, MEAL_RECORDS, RECIPES, SCHOOLS, INGREDIENTS)
+    return ingredient_stock.Kitchens(*tables)
 
 
 def _read(store: Store, *tables: Table) -> list[DataFrame]:

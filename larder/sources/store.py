@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import logging
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from larder.metering import RowMeter
 from larder.operators.keyed import last_per_key
 from larder.operators.tally import no_rows
 from larder.schemas import Table
-from larder.session import shared_folder, split_skewed_joins
+from larder.session import run_together, shared_folder, split_skewed_joins
 from larder.sources import folders
 
 log = logging.getLogger(__name__)
@@ -104,7 +105,7 @@ class Store:
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         """Several tables, in the order given."""
-        return [self.read(table) for table in tables]
+        return run_together(self.spark, *(partial(self.read, table) for table in tables))
 
     def read_by_table(self, *tables: Table) -> dict[Table, DataFrame]:
         """Several tables by their declaration; one that is named twice is read once."""

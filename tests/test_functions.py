@@ -14,7 +14,7 @@ from larder.errors import MissingColumnsError, SettingError
 from larder.functions.dates import any_date, compact_date
 from larder.functions.labels import risk_level, risk_note, title_category
 from larder.functions.numbers import clipped_rate, decimal_number, percentage, whole_number
-from larder.functions.text import cell_as_written, cell_value, normal_form, trimmed
+from larder.functions.text import cell_as_written, normal_form, trimmed, unless_missing
 from larder.operators import cleaning
 from larder.schemas import CONTRACT_FEED, MEAL_FEED
 from larder.settings import ForecastSettings, RiskThresholds
@@ -86,13 +86,9 @@ def test_dates_must_be_real_and_in_a_known_notation(spark):
 
 def test_trimming_removes_unicode_white_space_and_nothing_else(spark):
     cells = ["\t\u3000가 나\u00a0\n", "\u200b가\x1f", " N/A\u2003", "na", None]
-    assert evaluate(spark, cells, trimmed("cell"), cell_value("cell"), cell_as_written("cell")) == [
-        ("가 나", "가 나", cells[0]),
-        (cells[1],) * 3,
-        ("N/A", None, None),
-        ("na",) * 3,
-        (None,) * 3,
-    ]
+    assert evaluate(spark, cells, trimmed("cell")) == ["가 나", cells[1], "N/A", "na", None]
+    assert evaluate(spark, cells, cell_as_written("cell")) == [*cells[:2], None, "na", None]
+    assert evaluate(spark, ["N/A", "na", ""], unless_missing("cell")) == [None, "na", None]
 
 
 def test_spellings_share_a_normal_form(spark):
