@@ -89,6 +89,8 @@ _PARAMETERS = {
     **_plain("top_n", "the number of categories", type=int),
     **_plain("school_name", "the school's exact name"),
     **_plain("inbox", "the folder in which feature rows arrive"),
+    **_plain("statement", "the SQL query", required=True),
+    **_plain("arguments", "the values for the query's question marks", nargs="+"),
     "files": _Parameter(
         {
             f"{kind}_csv": _option(f"read {kind} from this CSV file, folder or pattern")

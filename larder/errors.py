@@ -21,6 +21,10 @@ class NotEnoughDataError(LarderError):
     """An input is empty, or too small for the job."""
 
 
+class ConcurrentWriteError(LarderError):
+    """Two jobs wrote the same table at the same time."""
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Stop unless ``rows`` has every one of ``columns``."""
     present = set(rows.columns)

@@ -1,5 +1,7 @@
 """Standing reports on the stored meals, contracts and inventory log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import log_reports, meal_reports
@@ -11,6 +13,7 @@ from larder.schemas import (
     MEAL_RECORDS,
     RECIPES,
     SCHOOLS,
+    STORE_TABLES,
     SUPPLIERS,
 )
 from larder.sources.store import Store
@@ -79,3 +82,17 @@ def school_risk_lookup(
     """Find one school by its exact name and give its latest log entry in each category."""
     store = Store(spark, data_dir, work_dir)
     return log_reports.latest_entries_of(school_name, *store.read_all(SCHOOLS, INVENTORY_LOG))
+
+
+def query_store(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    statement: str,
+    arguments: Sequence[object] = (),
+) -> DataFrame:
+    """Run your own Spark SQL over the nine tables; each ``?`` takes one of ``arguments``."""
+    for table, rows in Store(spark, data_dir, work_dir).read_by_table(*STORE_TABLES).items():
+        rows.createOrReplaceTempView(table.name)
+    return spark.sql(statement, args=list(arguments))

@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can read."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -22,11 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders in ``parent`` that hold a file called ``file_name``."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or ()
-    return [match.getPath().getParent().getName() for match in matches]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` from last to first; none if it does not exist."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    for entry in reversed(file_system.globStatus(pattern) or ()):
+        yield entry.getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,15 +1,17 @@
 """The tables, as Parquet folders.
 
 ``<data_dir>/<table>.parquet`` holds a table's first contents and is only ever read. Each write
-goes to a new folder under ``<work_dir>/tables/<table>/`` and counts once its marker file exists.
-So a load writes only its own rows, a write that fails is never seen, and a DataFrame that was
-read earlier keeps its meaning. A table must have one writer at a time.
+goes to a new folder under ``<work_dir>/tables/<table>/`` and counts once an empty file of the same
+name exists in ``_committed`` beside it. So a load writes only its own rows, a write that fails is
+never seen, and a DataFrame that was read earlier keeps its meaning. A table must have one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -17,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.errors import require_columns
+from larder.errors import ConcurrentWriteError, require_columns
 from larder.metering import RowMeter
 from larder.operators.keyed import last_per_key
 from larder.operators.tally import no_rows
@@ -29,7 +31,7 @@ log = logging.getLogger(__name__)
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_committed"
 _NUMBER_DIGITS = 9
 
 
@@ -47,6 +49,10 @@ class Commit:
     def folder_name(self) -> str:
         return f"commit={self.number:0{_NUMBER_DIGITS}}.{self.mode}.{self.batch}.{self.attempt}"
 
+    @property
+    def stream(self) -> str:
+        return self.batch.rpartition("-")[0]
+
     @classmethod
     def from_folder_name(cls, table: Table, name: str) -> Commit:
         number, mode, batch, attempt = name.removeprefix("commit=").split(".")
@@ -79,7 +85,7 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has first contents or has been written."""
-        return bool(self._commits(table)) or folders.exists(self.spark, self._origin(table))
+        return any(self._history(table)) or folders.exists(self.spark, self._origin(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. Stops if a declared column is absent."""
@@ -132,11 +138,7 @@ class Store:
 
     def written_by(self, stream: str, table: Table, extra_columns: str = "") -> DataFrame:
         """The rows that a stream's batches wrote, with their ``extra_columns`` (as DDL)."""
-        paths = [
-            self._path(commit)
-            for commit in self._commits(table)
-            if commit.batch.rpartition("-")[0] == stream
-        ]
+        paths = [self._path(commit) for commit in self._history(table) if commit.stream == stream]
         schema = f"{table.ddl}, {extra_columns}" if extra_columns else table.ddl
         if not paths:
             return no_rows(self.spark, schema)
@@ -165,12 +167,11 @@ class Store:
         Columns that the table does not declare, such as the line that a row came from, are kept
         in the files and in the returned rows; ``read`` leaves them out.
         """
-        commits = self._commits(table)
         rows = _conform(table, rows)
-        commit = next((done for done in commits if self._batch and done.batch == self._batch), None)
-        if commit is None:
-            number = commits[-1].number + 1 if commits else 1
-            commit = Commit(table, number, mode, self._batch, uuid4().hex[:8])
+        commit = Commit(table, self._next_number(table), mode, self._batch, uuid4().hex[:8])
+        if earlier_attempt := self._already_committed(commit):
+            commit = earlier_attempt
+        else:
             label = "rows inserted" if mode == APPEND else "rows written"
             with RowMeter(table.name) as meter:
                 meter.count(rows, label).write.parquet(self._path(commit))
@@ -178,8 +179,13 @@ class Store:
 
     def publish(self, staged: Staged) -> DataFrame:
         """Make staged rows part of their table, all at once."""
-        folders.touch(self.spark, f"{self._path(staged.commit)}/{_MARKER}")
-        log.info("%s: committed %s", staged.commit.table.name, self._path(staged.commit))
+        commit, table = staged.commit, staged.commit.table
+        marker = f"{self._folder(table)}/{_MARKERS}/{commit.folder_name}"
+        if not folders.exists(self.spark, marker):
+            if commit.number != self._next_number(table):
+                raise ConcurrentWriteError(f"another job wrote {table.name} meanwhile; run again")
+            folders.touch(self.spark, marker)
+            log.info("%s: committed %s", table.name, self._path(commit))
         return staged.rows
 
     def in_batch(self, stream: str, batch_id: int) -> Store:
@@ -208,18 +214,30 @@ class Store:
     def _path(self, commit: Commit) -> str:
         return f"{self._folder(commit.table)}/{commit.folder_name}"
 
-    def _commits(self, table: Table) -> list[Commit]:
-        names = folders.folders_holding(self.spark, self._folder(table), _MARKER)
-        return [Commit.from_folder_name(table, name) for name in sorted(names)]
+    def _history(self, table: Table) -> Iterator[Commit]:
+        """The table's commits, newest first."""
+        for name in folders.names_descending(self.spark, f"{self._folder(table)}/{_MARKERS}"):
+            yield Commit.from_folder_name(table, name)
+
+    def _next_number(self, table: Table) -> int:
+        return next((commit.number for commit in self._history(table)), 0) + 1
+
+    def _already_committed(self, attempt: Commit) -> Commit | None:
+        """The commit of the same batch, if any. A stream only ever replays its latest batch."""
+        if not attempt.batch:
+            return None
+        of_stream = (done for done in self._history(attempt.table) if done.stream == attempt.stream)
+        latest = next(of_stream, None)
+        return latest if latest and latest.batch == attempt.batch else None
 
     def _live_commits(self, table: Table) -> tuple[Commit | None, list[Commit]]:
-        snapshot, changes = None, []
-        for commit in self._commits(table):
+        """The latest ``replace``, if any, and the commits after it."""
+        changes = []
+        for commit in self._history(table):
             if commit.mode == REPLACE:
-                snapshot, changes = commit, []
-            else:
-                changes.append(commit)
-        return snapshot, changes
+                return commit, changes
+            changes.append(commit)
+        return None, changes
 
     def _latest_versions(self, table: Table, changes: list[Commit]) -> DataFrame:
         versions = (
