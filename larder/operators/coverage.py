@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import month_label
 from larder.functions.sql import exprs
 from larder.operators.balance import SERIES, priced_categories
-from larder.operators.keyed import last_per_key
+from larder.operators.keyed import last_per_key, look_up
 from larder.operators.tally import stack
 from larder.session import shuffle_width
 
@@ -77,9 +77,9 @@ def overlaps(contracts: DataFrame) -> DataFrame:
 
     of_series = edge_terms(SERIES, periods="count(*)", money="sum(contract_amount)")
     of_supplier = edge_terms(_DEAL, own_periods="count(*)")
+    with_series = look_up(edges, of_series, [*SERIES, "day", "is_end"])
     return (
-        edges.join(of_series, [*SERIES, "day", "is_end"])
-        .join(of_supplier, [*_DEAL, "day", "is_end"])
+        look_up(with_series, of_supplier, [*_DEAL, "day", "is_end"])
         .groupBy("contract_id", *SERIES)
         .agg(
             *exprs(
@@ -97,9 +97,8 @@ def fulfilment(
 ) -> DataFrame:
     """Contracted money against the accepted deliveries made within and outside any contract."""
     named = categories.selectExpr("category_name AS category", "category_id")
-    categorised = deliveries.join(ingredients, "ingredient_id").join(
-        last_per_key(named, ["category"], "category_id"), "category"
-    )
+    category_ids = last_per_key(named, ["category"], "category_id")
+    categorised = look_up(deliveries.join(ingredients, "ingredient_id"), category_ids, ["category"])
     events = stack(
         [
             contracts.selectExpr(*_DEAL, "delivery_start AS day", "contract_amount"),

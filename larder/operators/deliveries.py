@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import month_label
 from larder.functions.sql import exprs, first_that_applies
 from larder.operators.feed_quality import SKETCH_BITS
+from larder.operators.keyed import look_up
 from larder.operators.ranking import with_position
 
 ACCEPTED = "accepted"
@@ -77,7 +78,7 @@ def monthly_totals(deliveries: DataFrame, schools: DataFrame) -> DataFrame:
     return (
         totals.join(schools, "school_id")
         .select("school_name", "region", month, "total_amount", "delivery_count")
-        .orderBy("month", F.desc("total_amount"))
+        .orderBy("month", F.desc("total_amount"), "school_name")
     )
 
 
@@ -93,7 +94,7 @@ def scorecard(deliveries: DataFrame, suppliers: DataFrame) -> DataFrame:
     return (
         totals.join(suppliers, "supplier_id")
         .selectExpr("supplier_name", "region", "school_count", "delivery_count", "total_revenue")
-        .orderBy(F.desc("total_revenue"))
+        .orderBy(F.desc("total_revenue"), "supplier_name")
     )
 
 
@@ -124,13 +125,13 @@ def double_entries(deliveries: DataFrame) -> DataFrame:
         .where("entries > 1")
     )
     copies = (
-        deliveries.join(originals, list(_PARTICULARS))
+        look_up(deliveries, originals, _PARTICULARS)
         .where("delivery_id > first_delivery_id")
         .selectExpr("delivery_id", "first_delivery_id", "supplier_id", "total_price")
     )
     ordered = with_position(copies, "first_delivery_id", "delivery_id")
     starts = ordered.groupBy("first_delivery_id").agg(F.expr("min(position) AS start"))
-    return ordered.join(starts, "first_delivery_id").selectExpr(
+    return look_up(ordered, starts, ["first_delivery_id"]).selectExpr(
         "delivery_id",
         "first_delivery_id",
         "position - start + 1 AS copy_no",

@@ -8,6 +8,7 @@ from larder.functions.sql import exprs, literal
 from larder.functions.text import normal_form, trimmed, unless_missing
 from larder.operators.cleaning import MEAL_KEY
 from larder.operators.demand import usable_recipes
+from larder.operators.keyed import look_up
 from larder.operators.tally import stack, tally
 from larder.schemas import Table
 from larder.sources.scratch import materialize
@@ -90,7 +91,7 @@ def supplier_spellings(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS spellings", f"min({preference}).supplier_name AS preferred_name"))
         .where("spellings > 1")
     )
-    return spellings.join(contested, "normal_form").selectExpr(
+    return look_up(spellings, contested, ["normal_form"]).selectExpr(
         "supplier_name", "normal_form", "is_registered", "feed_lines", "preferred_name"
     )
 

@@ -34,6 +34,18 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, extreme: str)
     return picked.selectExpr(*rows.columns)
 
 
+def look_up(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``summary`` that has one row per key.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle, and it
+    would not shuffle a summary that was just grouped by that key. Passing the summary through a
+    generator hides how it is partitioned. A small summary is still broadcast.
+    """
+    return rows.join(summary.selectExpr("inline(array(struct(*)))"), list(key), how)
+
+
 def ids_by_name(master: DataFrame, name: str, id_column: str, *carried: str) -> DataFrame:
     """A master as a lookup by trimmed name. Where names then coincide, the highest id wins."""
     named = master.select(trimmed(name).alias(name), id_column, *carried)
@@ -41,17 +53,22 @@ def ids_by_name(master: DataFrame, name: str, id_column: str, *carried: str) ->
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stored rows that agree in ``columns`` with some row of ``batch``.
+    """The stored rows that agree in ``columns`` with a row of ``batch``, which has no two alike.
 
     Joining a small batch to a huge table would shuffle the table. In this direction Spark can
     broadcast the batch, if it is small, and filter the table while it scans.
     """
-    return stored.join(batch.select(*columns), list(columns), "left_semi")
+    return look_up(stored, batch.selectExpr(*columns), columns, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``others``, however often those repeat a key."""
+    return rows.join(others.selectExpr(*key).distinct(), list(key), "left_anti")
 
 
 def with_presence(rows: DataFrame, stored: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """``rows`` with the column ``flag``: true where ``stored`` has their key, else null."""
-    return rows.join(stored.selectExpr(*key, f"true AS {flag}").distinct(), list(key), "left")
+    return look_up(rows, stored.selectExpr(*key, f"true AS {flag}").distinct(), key, "left")
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -74,7 +91,7 @@ def with_new_ids(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 def rows_to_insert(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Insert-or-ignore: the rows of ``batch``, one per key, whose key is not stored, with ids."""
-    unseen = batch.join(touched_by(stored, batch, table.key), list(table.key), "left_anti")
+    unseen = without_keys_of(batch, touched_by(stored, batch, table.key), table.key)
     return with_new_ids(unseen, stored, table)
 
 

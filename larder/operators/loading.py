@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from larder.operators.keyed import (
     first_per_key,
     ids_by_name,
+    look_up,
     rows_to_insert,
     touched_by,
     with_new_ids,
+    without_keys_of,
 )
 from larder.schemas import CONTRACTS, MEAL_RECORDS, SUPPLIERS
 
@@ -22,19 +24,19 @@ UNRESOLVED_CONTRACTS = {
 def with_school(rows: DataFrame, schools: DataFrame, *carried: str) -> DataFrame:
     """Add ``school_id`` and the ``carried`` columns of the master; null for an unknown name."""
     lookup = ids_by_name(schools, "school_name", "school_id", *carried)
-    return rows.join(lookup, "school_name", "left")
+    return look_up(rows, lookup, ["school_name"], "left")
 
 
 def with_category(contracts: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ``category_id`` of each ``category``; null for an unknown name."""
     lookup = ids_by_name(categories, "category_name", "category_id").toDF("category", "category_id")
-    return contracts.join(lookup, "category", "left")
+    return look_up(contracts, lookup, ["category"], "left")
 
 
 def with_supplier(contracts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Add the ``supplier_id`` of each ``supplier_name``; null for an unknown name."""
     lookup = ids_by_name(suppliers, "supplier_name", "supplier_id")
-    return contracts.join(lookup, "supplier_name", "left")
+    return look_up(contracts, lookup, ["supplier_name"], "left")
 
 
 def new_meal_records(meals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -61,5 +63,5 @@ def new_contracts(contracts: DataFrame, suppliers: DataFrame, stored: DataFrame)
     candidates = touched_by(stored, contracts.select(*terms).distinct(), terms)
     resolved = with_supplier(contracts, suppliers).dropna(subset=key)
     lines = resolved.selectExpr(*key, "raw_contract_name", "supplier_name", "line_no")
-    unseen = first_per_key(lines, key, "line_no").join(candidates, key, "left_anti")
+    unseen = without_keys_of(first_per_key(lines, key, "line_no"), candidates, key)
     return with_new_ids(unseen, stored, CONTRACTS)

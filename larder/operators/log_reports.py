@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.labels import risk_status
 from larder.functions.sql import exprs
 from larder.operators.balance import BALANCE_KEY, SERIES
-from larder.operators.keyed import last_per_key
+from larder.operators.keyed import last_per_key, look_up
 from larder.vocabulary import AT_RISK, CAUTION
 
 _LEVEL = "int(stockout_risk_level) AS stockout_risk_level"
@@ -18,12 +18,15 @@ def on_latest_date(log: DataFrame) -> DataFrame:
 
 
 def named_alerts(log: DataFrame, schools: DataFrame, categories: DataFrame) -> DataFrame:
-    """The raised entries of known schools and categories, the highest and latest first."""
+    """The raised entries of known schools and categories, the highest and latest first.
+
+    Levels and dates are few, so the id breaks ties, which lets the sort spread over all tasks.
+    """
     return (
         log.where(f"stockout_risk_level >= {CAUTION}")
         .join(schools, "school_id")
         .join(categories, "category_id")
-        .orderBy(F.desc("stockout_risk_level"), F.desc("log_date"))
+        .orderBy(F.desc("stockout_risk_level"), F.desc("log_date"), "log_id")
         .select(
             "school_name",
             "region",
@@ -84,14 +87,14 @@ def exposed_suppliers(log: DataFrame, contracts: DataFrame, suppliers: DataFrame
     """The suppliers whose contracts run in a series that is at risk on the log's latest date."""
     cells = on_latest_date(log).where(f"stockout_risk_level = {AT_RISK}")
     holdings = (
-        contracts.join(cells.select(*BALANCE_KEY).distinct(), list(SERIES))
+        look_up(contracts, cells.select(*BALANCE_KEY).distinct(), SERIES)
         .where("delivery_start <= log_date AND delivery_end >= log_date")
         .groupBy(*SERIES, "supplier_id")
         .agg(F.expr("sum(contract_amount) AS amount"))
     )
     rivalry = holdings.groupBy(*SERIES).agg(F.expr("count(amount) AS holders"))
     totals = (
-        holdings.join(rivalry, list(SERIES))
+        look_up(holdings, rivalry, SERIES)
         .groupBy("supplier_id")
         .agg(
             *exprs(

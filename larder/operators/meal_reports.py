@@ -19,7 +19,8 @@ def needs_per_meal(
     enough to broadcast, the final sort then stays within those partitions.
     """
     named_meals = (
-        meals.join(schools, "school_id")
+        meals.join(recipes, "menu_type", "left_semi")
+        .join(schools, "school_id")
         .selectExpr("school_name", "meal_date", "menu_type", "actual_meal_cnt")
         .repartitionByRange(shuffle_width(meals.sparkSession), "meal_date", "school_name")
     )
@@ -51,7 +52,7 @@ def supply_share(
         F.expr("CAST(supply_cost AS decimal(38,0)) AS supply_cost"),
         F.expr("CAST(demand_cost AS decimal(38,0)) AS demand_cost"),
         percentage("supply_cost", "demand_cost").alias("ratio_pct"),
-    ).orderBy("month", F.asc_nulls_first("ratio_pct"))
+    ).orderBy("month", F.asc_nulls_first("ratio_pct"), "school_name", "category_name")
 
 
 def waste_and_attendance(meals: DataFrame, schools: DataFrame) -> DataFrame:
