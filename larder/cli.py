@@ -122,6 +122,7 @@ _PARAMETERS = {
         {
             "files_per_batch": _option("the most files to take in one batch", type=int),
             "interval": _option("keep running and look for files this often, e.g. '1 minute'"),
+            "compact_after": _option("rewrite a table after this many batches", type=int),
         },
         Pacing,
     ),

@@ -1,6 +1,7 @@
 """Work on keys: one row per key, names to ids, new ids, and merging a batch into a table."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ def ids_by_name(master: DataFrame, name: str, id_column: str, *carried: str) ->
     return last_per_key(named, [name], id_column)
 
 
+def distinct_dates(rows: DataFrame, expression: str) -> list[date]:
+    """The dates that occur, in order. The calendar bounds their number, whatever the rows'."""
+    return sorted(day for (day,) in rows.selectExpr(expression).distinct().collect())
+
+
+def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows on the batch's dates, by a filter that lets Parquet skip all other dates."""
+    dates = ", ".join(f"DATE '{day}'" for day in distinct_dates(batch, column))
+    return stored.where(f"{column} IN ({dates or 'NULL'})")
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored rows that agree in ``columns`` with a row of ``batch``, which has no two alike.
 
@@ -90,9 +102,10 @@ def with_new_ids(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 
 def rows_to_insert(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Insert-or-ignore: the rows of ``batch``, one per key, whose key is not stored, with ids."""
-    unseen = without_keys_of(batch, touched_by(stored, batch, table.key), table.key)
-    return with_new_ids(unseen, stored, table)
+    """Insert-or-ignore: the rows of ``batch``, which has one per key, whose key is not stored."""
+    if table.dated_by:
+        stored = on_dates_of(stored, batch, table.dated_by)
+    return without_keys_of(batch, touched_by(stored, batch, table.key), table.key)
 
 
 def merge_by_key(

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from larder.functions.text import trimmed
 from larder.operators.keyed import (
     first_per_key,
     ids_by_name,
     look_up,
+    on_dates_of,
     rows_to_insert,
     touched_by,
-    with_new_ids,
     without_keys_of,
 )
-from larder.schemas import CONTRACTS, MEAL_RECORDS, SUPPLIERS
+from larder.schemas import CONTRACTS, MEAL_RECORDS
 
 # Why a cleaned contract cannot be stored, by precedence.
 UNRESOLVED_CONTRACTS = {
@@ -40,28 +41,28 @@ def with_supplier(contracts: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def new_meal_records(meals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The cleaned meals of known schools that are not stored yet, with ids and ``line_no``."""
+    """The cleaned meals of known schools that are not stored yet, with their ``line_no``."""
     known = meals.where("school_id IS NOT NULL")
     rows = known.selectExpr(*MEAL_RECORDS.key, "actual_meal_cnt", "waste_rate", "line_no")
     return rows_to_insert(rows, stored, MEAL_RECORDS)
 
 
 def new_suppliers(contracts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The supplier names of cleaned contracts that the master lacks, with ids."""
+    """The supplier names of cleaned contracts that the master lacks."""
     names = contracts.select("supplier_name").where("supplier_name IS NOT NULL").distinct()
-    unknown = with_supplier(names, suppliers).where("supplier_id IS NULL")
-    return with_new_ids(unknown, suppliers, SUPPLIERS)
+    known = suppliers.select(trimmed("supplier_name").alias("supplier_name"))
+    return names.join(known, "supplier_name", "left_anti")
 
 
 def new_contracts(contracts: DataFrame, suppliers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first line of each contract that is not stored yet, with ids and ``line_no``.
+    """The first line of each contract that is not stored yet, with its ``line_no``.
 
     ``contracts`` has its school and category ids; ``suppliers`` includes the newly registered.
     """
     key = list(CONTRACTS.key)
     terms = [name for name in key if name != "supplier_id"]
-    candidates = touched_by(stored, contracts.select(*terms).distinct(), terms)
+    same_dates = on_dates_of(stored, contracts, CONTRACTS.dated_by)
+    candidates = touched_by(same_dates, contracts.select(*terms).distinct(), terms)
     resolved = with_supplier(contracts, suppliers).dropna(subset=key)
     lines = resolved.selectExpr(*key, "raw_contract_name", "supplier_name", "line_no")
-    unseen = without_keys_of(first_per_key(lines, key, "line_no"), candidates, key)
-    return with_new_ids(unseen, stored, CONTRACTS)
+    return without_keys_of(first_per_key(lines, key, "line_no"), candidates, key)

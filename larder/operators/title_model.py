@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from larder.errors import require_rows
 from larder.functions.labels import keyword_bits
 from larder.sources.scratch import materialize
 
-_HASHED_WORDS = 1 << 16
 _SMOOTHING = 0.01
 
 # A word is a run of letters. One that follows a digit is a unit, such as a year or month, and one
@@ -26,7 +25,8 @@ def suggest_categories(cleaned: DataFrame, stored: DataFrame, categories: DataFr
     """A category for each cleaned contract whose title has words, but none of the keywords.
 
     A naive Bayes classifier learns from the words of the ``stored`` titles. Titles with the same
-    words are counted beforehand, so that it sees each wording once, with a weight.
+    words are counted beforehand, so that it sees each wording once, with a weight. Words that
+    it has not seen count for nothing.
     """
     wordings = materialize(
         _with_words(stored.join(categories, "category_id", "left_semi"))
@@ -34,11 +34,11 @@ def suggest_categories(cleaned: DataFrame, stored: DataFrame, categories: DataFr
         .agg(F.expr("double(count(*)) AS titles"))
     )
     require_rows(wordings, "no stored contract has a title to learn from")
-    labels, hashing, classifier = (
+    labels, counting, classifier = (
         Pipeline(
             stages=[
                 StringIndexer(inputCol="category_id", outputCol="label"),
-                HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
+                CountVectorizer(inputCol="words", outputCol="features"),
                 NaiveBayes(weightCol="titles", smoothing=_SMOOTHING),
             ]
         )
@@ -47,7 +47,7 @@ def suggest_categories(cleaned: DataFrame, stored: DataFrame, categories: DataFr
     )
     to_id = IndexToString(inputCol="prediction", outputCol="id", labels=labels.labelsArray[0])
     undecided = _with_words(cleaned.where(keyword_bits("raw_contract_name") == 0))
-    classified = to_id.transform(classifier.transform(hashing.transform(undecided)))
+    classified = to_id.transform(classifier.transform(counting.transform(undecided)))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     suggestions = classified.select("*", F.expr("bigint(id) AS category_id"), confidence)
     return suggestions.join(categories, "category_id", "left").selectExpr(

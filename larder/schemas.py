@@ -18,6 +18,7 @@ class Table:
         columns: SQL type by column name, in order.
         id_column: the surrogate id, if the table has one.
         key: the business key, on which loads recognise a row that is stored already.
+        dated_by: the date in the key, by which the rows are clustered and loads skip files.
         defaults: SQL expression by column, for columns that a writer may leave out.
         optional: columns that an input may lack; they read as null.
         checks: SQL predicate by column that every row should satisfy.
@@ -28,6 +29,7 @@ class Table:
     columns: Mapping[str, str]
     id_column: str | None = None
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
@@ -196,6 +198,7 @@ MEAL_RECORDS = Table(
     },
     id_column="meal_record_id",
     key=("school_id", "meal_date", "menu_type"),
+    dated_by="meal_date",
     defaults={"waste_rate": "NULL", "note": "NULL", **_ENTERED_NOW},
     checks={
         "actual_meal_cnt": "actual_meal_cnt >= 0",
@@ -228,6 +231,7 @@ CONTRACTS = Table(
         "delivery_end",
         "contract_amount",
     ),
+    dated_by="delivery_start",
     defaults={"raw_contract_name": "NULL", **_ENTERED_NOW},
     checks={"contract_amount": "contract_amount > 0"},
     parents=(SCHOOLS, SUPPLIERS, CATEGORIES),
@@ -270,6 +274,7 @@ INVENTORY_LOG = Table(
     },
     id_column="log_id",
     key=("school_id", "category_id", "log_date"),
+    dated_by="log_date",
     defaults={"stockout_risk_level": "0", "note": "NULL", **_ENTERED_NOW},
     checks={
         "estimated_stock": "estimated_stock >= 0",

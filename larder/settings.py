@@ -77,8 +77,10 @@ class Pacing:
 
     By default it takes all that has arrived as one batch and ends, which suits a scheduled job.
     ``files_per_batch`` cuts a backlog into batches, oldest files first. With an ``interval`` such
-    as ``"1 minute"`` the stream keeps running and looks for new files that often.
+    as ``"1 minute"`` the stream keeps running and looks for new files that often. Each batch adds
+    a folder to the tables that it writes; ``compact_after`` that many, a table is rewritten as one.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    compact_after: int | None = None

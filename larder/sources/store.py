@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.errors import ConcurrentWriteError, require_columns
 from larder.metering import RowMeter
-from larder.operators.keyed import last_per_key
+from larder.operators.keyed import last_per_key, with_new_ids
 from larder.operators.tally import no_rows
 from larder.schemas import Table
 from larder.session import run_together, shared_folder, split_skewed_joins
@@ -82,6 +82,7 @@ class Store:
         self.data_dir = str(data_dir).rstrip("/")
         self.work_dir = str(work_dir).rstrip("/")
         self._batch = ""
+        self._first_contents: dict[Table, DataFrame] = {}
 
     def exists(self, table: Table) -> bool:
         """Whether the table has first contents or has been written."""
@@ -92,7 +93,7 @@ class Store:
         snapshot, changes = self._live_commits(table)
         base = None
         if snapshot:
-            base = self.spark.read.schema(table.ddl).parquet(self._path(snapshot))
+            base = self._rows_of([snapshot])
         elif not changes or folders.exists(self.spark, self._origin(table)):
             base = self.read_first_contents(table)
         if not changes:
@@ -102,7 +103,7 @@ class Store:
         if overwrites and len(changes) > 1:
             changed = self._latest_versions(table, changes)
         else:
-            changed = self.spark.read.schema(table.ddl).parquet(*map(self._path, changes))
+            changed = self._rows_of(changes)
         if base is None:
             return changed
         if overwrites:
@@ -124,17 +125,10 @@ class Store:
 
     def read_first_contents(self, table: Table) -> DataFrame:
         """The table as ``data_dir`` has it, whatever has been written since."""
-        rows = self.spark.read.parquet(self._origin(table))
-        present = rows.columns
-        if present == list(table.columns):
-            return rows
-        require_columns(rows, table.required, table.name)
-        return rows.selectExpr(
-            *(
-                name if name in present else f"CAST(NULL AS {sql_type}) AS {name}"
-                for name, sql_type in table.columns.items()
-            )
-        )
+        if table not in self._first_contents:
+            found = self.spark.read.parquet(self._origin(table))
+            self._first_contents[table] = _declared_columns(table, found)
+        return self._first_contents[table]
 
     def written_by(self, stream: str, table: Table, extra_columns: str = "") -> DataFrame:
         """The rows that a stream's batches wrote, with their ``extra_columns`` (as DDL)."""
@@ -165,8 +159,11 @@ class Store:
         """Write ``rows`` in the declared types, without making them part of the table yet.
 
         Columns that the table does not declare, such as the line that a row came from, are kept
-        in the files and in the returned rows; ``read`` leaves them out.
+        in the files and in the returned rows; ``read`` leaves them out. Rows that come without
+        the table's id column are given new ids.
         """
+        if table.id_column and table.id_column not in rows.columns:
+            rows = with_new_ids(rows, self._with_highest_id(table), table)
         rows = _conform(table, rows)
         commit = Commit(table, self._next_number(table), mode, self._batch, uuid4().hex[:8])
         if earlier_attempt := self._already_committed(commit):
@@ -199,10 +196,11 @@ class Store:
         return view
 
     def compact(self, table: Table, min_changes: int = 1) -> bool:
-        """Rewrite the table as one folder if reading it takes ``min_changes`` later writes."""
+        """Rewrite the table as one folder, in date order, after ``min_changes`` writes."""
         if len(self._live_commits(table)[1]) < min_changes:
             return False
-        self.replace(table, self.read(table))
+        rows = self.read(table)
+        self.replace(table, rows.orderBy(table.dated_by, *table.key) if table.dated_by else rows)
         return True
 
     def _origin(self, table: Table) -> str:
@@ -239,6 +237,17 @@ class Store:
             changes.append(commit)
         return None, changes
 
+    def _rows_of(self, commits: list[Commit]) -> DataFrame:
+        return self.spark.read.schema(commits[0].table.ddl).parquet(*map(self._path, commits))
+
+    def _with_highest_id(self, table: Table) -> DataFrame:
+        """Rows that include the highest id. Recent writes give a floor that skips older files."""
+        rows, (_, changes) = self.read_or_empty(table), self._live_commits(table)
+        if not changes:
+            return rows
+        floor = self._rows_of(changes).selectExpr(f"max({table.id_column})").first()[0]
+        return rows if floor is None else rows.where(f"{table.id_column} >= {floor}")
+
     def _latest_versions(self, table: Table, changes: list[Commit]) -> DataFrame:
         versions = (
             self.spark.read.schema(f"{table.ddl}, commit string")
@@ -249,6 +258,19 @@ class Store:
         return last_per_key(versions, table.identity, "commit").drop("commit")
 
 
+def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
+    present = rows.columns
+    if present == list(table.columns):
+        return rows
+    require_columns(rows, table.required, table.name)
+    return rows.selectExpr(
+        *(
+            name if name in present else f"CAST(NULL AS {sql_type}) AS {name}"
+            for name, sql_type in table.columns.items()
+        )
+    )
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     without_default = (name for name in table.columns if name not in table.defaults)
     require_columns(rows, without_default, table.name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import demand, forecast
-from larder.operators.keyed import touched_by
+from larder.operators.keyed import rows_to_insert
 from larder.operators.least_squares import INTERCEPT, LinearModel
 from larder.plans import steps
 from larder.plans.forecasting import demand_features
@@ -26,6 +26,7 @@ SEEN_MEALS = Table(
         "student_cnt": "int",
     },
     key=MEAL_RECORDS.key,
+    dated_by="meal_date",
 )
 
 DEMAND_MODEL = Table("demand_model", {"term": "string", "coefficient": "double"}, key=("term",))
@@ -110,11 +111,10 @@ def _revise_features(
 
     Of the meals before that, the last few of each menu are all that any feature can reach.
     """
-    key = list(SEEN_MEALS.key)
     meals = steps.prepare_meals(store, lines).where("school_id IS NOT NULL")
-    seen = touched_by(store.read_or_empty(SEEN_MEALS), meals, key)
     planned = meals.join(demand.usable_recipes(recipes), "menu_type", "left_semi")
-    new = store.append(SEEN_MEALS, planned.join(seen, key, "left_anti").select(*SEEN_MEALS.columns))
+    unseen = rows_to_insert(planned, store.read_or_empty(SEEN_MEALS), SEEN_MEALS)
+    new = store.append(SEEN_MEALS, unseen.select(*SEEN_MEALS.columns))
 
     touched = new.groupBy("school_id").agg(F.expr("min(meal_date) AS since"))
     recency = "PARTITION BY school_id, menu_type, meal_date < since ORDER BY meal_date DESC"

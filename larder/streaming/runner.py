@@ -10,9 +10,6 @@ from larder.settings import Pacing
 from larder.sources.scratch import scratch_scope
 from larder.sources.store import Store
 
-# Each batch adds a folder to a table. After this many, the table is rewritten as one.
-COMPACT_AFTER = 200
-
 
 def watch(spark: SparkSession, table: Table, path: str, pacing: Pacing) -> DataFrame:
     """The rows of the Parquet files that are at ``path`` or get there, in the table's schema."""
@@ -45,8 +42,9 @@ def run_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(store.in_batch(name, batch_id), batch)
-        for table in writes:
-            store.compact(table, COMPACT_AFTER)
+        if pacing.compact_after:
+            for table in writes:
+                store.compact(table, pacing.compact_after)
 
     start_and_wait(store, name, source.writeStream.foreachBatch(on_batch), pacing)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.sql import exprs
 from larder.operators import balance, deliveries
 from larder.operators.catalog import Catalog
-from larder.operators.keyed import touched_by
+from larder.operators.keyed import on_dates_of, touched_by
 from larder.operators.tally import stack
 from larder.schemas import CATEGORIES, CONTRACTS, DELIVERIES, MEAL_RECORDS, Table
 from larder.settings import Pacing, RiskThresholds
@@ -52,6 +52,7 @@ SUPPLIER_DAILY_TOTALS = Table(
         "late_amount": "decimal(38,2)",
     },
     key=("supplier_id", "delivery_date"),
+    dated_by="delivery_date",
 )
 
 
@@ -111,6 +112,7 @@ def _restate_risk(
 def _add_deliveries(masters: deliveries.Masters, store: Store, batch: DataFrame) -> None:
     table = SUPPLIER_DAILY_TOTALS
     additions = materialize(deliveries.supplier_days(deliveries.accepted(batch, masters)))
-    so_far = touched_by(store.read_or_empty(table), additions, table.key)
+    same_dates = on_dates_of(store.read_or_empty(table), additions, table.dated_by)
+    so_far = touched_by(same_dates, additions, table.key)
     sums = (f"sum({name}) AS {name}" for name in table.columns if name not in table.key)
     store.upsert(table, stack([additions, so_far]).groupBy(*table.key).agg(*exprs(*sums)))

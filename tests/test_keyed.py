@@ -34,7 +34,7 @@ def test_the_first_row_wins_whole_even_where_it_is_null(spark):
 
 def test_insert_ignores_stored_keys(stored, batch):
     (row,) = rows_to_insert(first_per_key(batch, ITEMS.key, "line"), stored, ITEMS).collect()
-    assert (row.name, row.value) == ("b", 2) and row.item_id > 2**40
+    assert (row.name, row.value) == ("b", 2)
 
 
 def test_upsert_takes_the_last_values_and_keeps_ids(stored, batch):

@@ -6,7 +6,11 @@ from datetime import date
 import pytest
 
 from larder.operators import cleaning, coverage, deliveries
+from larder.operators.keyed import look_up, rows_to_insert
 from larder.plans import reports, risk, supply
+from larder.schemas import MEAL_RECORDS
+from larder.sources.store import Store
+from tests.support import frame
 
 COPIES = 200_000
 
@@ -60,6 +64,23 @@ def test_no_job_needs_a_broadcast_or_a_cross_join(without_broadcasts, sample_dir
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 
 
+def test_a_hot_key_is_split_even_against_a_summary(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(COPIES, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == COPIES
+    assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_a_load_reads_only_the_stored_rows_of_its_dates(spark, sample_dir, capsys):
+    batch = frame(spark, MEAL_RECORDS, [(None, 1, date(2024, 3, 4), 10, "야식")])
+    new = rows_to_insert(batch, Store(spark, sample_dir).read(MEAL_RECORDS), MEAL_RECORDS)
+    assert re.search(r"PushedFilters: .*meal_date,2024-03-04", plan_of(new, capsys))
+
+
 def test_overlaps_are_counted_without_pairing_them(spark):
     contracts = spark.range(COPIES).selectExpr(
         "id AS contract_id",

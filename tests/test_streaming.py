@@ -21,11 +21,11 @@ from larder.schemas import (
 from larder.settings import Pacing
 from larder.sources.store import Store
 from larder.streaming import forecasting as forecast_streams
-from larder.streaming import loads, loads_sql, runner, totals, totals_sql
+from larder.streaming import loads, loads_sql, totals, totals_sql
 from tests.support import ALL_TABLES, assert_same_rows, query, rows_of
 from tests.test_forecast import KEY, exact_fit, feature_table
 
-ONE_FILE_AT_A_TIME = Pacing(files_per_batch=1)
+ONE_FILE_AT_A_TIME = Pacing(files_per_batch=1, compact_after=2)
 
 
 @pytest.fixture
@@ -73,8 +73,7 @@ def assert_distinct_ids(store, table):
     assert rows.select(table.id_column).distinct().count() == rows.count()
 
 
-def test_meal_load(spark, run_with_a_stop, awkward_dir, work_dir, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+def test_meal_load(spark, run_with_a_stop, awkward_dir, work_dir):
     meals = run_with_a_stop(loads.stream_meal_load, [MEAL_FEED], "meal_records", after_commit=True)
     assert_same_rows(meals, query(awkward_dir, loads_sql.INSERTED_MEALS))
     assert_distinct_ids(Store(spark, awkward_dir, work_dir), MEAL_RECORDS)
