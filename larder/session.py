@@ -19,6 +19,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Decimal sums and windows cost much per byte, so even small shuffles should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
