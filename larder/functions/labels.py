@@ -20,8 +20,8 @@ from larder.vocabulary import (
 )
 
 
-def title_category(title: str, default: str = DEFAULT_CATEGORY) -> Column:
-    """The category of the first listed keyword that occurs anywhere in the title."""
+def title_category(title: str, default: str | None = DEFAULT_CATEGORY) -> Column:
+    """The category of the first listed keyword that occurs in the title, or else ``default``."""
     cases = " ".join(
         f"WHEN contains({title}, {literal(keyword)}) THEN {literal(category)}"
         for keyword, category in TITLE_KEYWORDS.items()

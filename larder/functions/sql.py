@@ -11,8 +11,10 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
-def literal(text: str) -> str:
+def literal(text: str | None) -> str:
     """``text`` as an SQL string literal."""
+    if text is None:
+        return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -24,4 +26,4 @@ def literal_list(texts: Iterable[str]) -> str:
 def first_that_applies(predicates: Mapping[str, str], otherwise: str | None = None) -> Column:
     """The label of the first true one of ``predicates`` (label to SQL predicate)."""
     cases = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in predicates.items())
-    return F.expr(f"CASE {cases} ELSE {'NULL' if otherwise is None else literal(otherwise)} END")
+    return F.expr(f"CASE {cases} ELSE {literal(otherwise)} END")

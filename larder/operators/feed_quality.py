@@ -8,7 +8,7 @@ from larder.functions.sql import exprs, literal
 from larder.functions.text import normal_form, trimmed, unless_missing
 from larder.operators.cleaning import MEAL_KEY
 from larder.operators.demand import usable_recipes
-from larder.operators.keyed import look_up
+from larder.operators.keyed import last_per_key, look_up
 from larder.operators.tally import stack, tally
 from larder.schemas import Table
 from larder.sources.scratch import materialize
@@ -60,6 +60,18 @@ def unknown_schools(meals: DataFrame, contracts: DataFrame, schools: DataFrame)
     return totals.join(known, "school_name", "left_anti")
 
 
+def respelt_schools(unknown: DataFrame, schools: DataFrame) -> DataFrame:
+    """The rows of ``unknown_schools`` whose name is another spelling of a stored school's.
+
+    Of several stored schools with that normal form, the highest id is suggested.
+    """
+    stored = schools.select(
+        normal_form("school_name").alias("form"), "school_id", F.expr("school_name AS stored_name")
+    )
+    spelt = unknown.withColumn("form", normal_form("school_name"))
+    return look_up(spelt, last_per_key(stored, ["form"], "school_id"), ["form"]).drop("form")
+
+
 def unplanned_menus(meals: DataFrame, recipes: DataFrame) -> DataFrame:
     """The menus of cleaned meals that have no usable recipe, with their totals."""
     unplanned = meals.join(usable_recipes(recipes), "menu_type", "left_anti")

@@ -1,13 +1,12 @@
-"""Checks of stored tables against their declarations, which Parquet does not enforce.
-
-Each function takes the rows of several tables by declaration, and reads each table once.
-"""
+"""Checks of stored tables against their declarations, which Parquet does not enforce."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from larder.functions.labels import title_category
 from larder.functions.sql import exprs
+from larder.operators.loading import with_category
 from larder.operators.tally import stack, tally
 from larder.schemas import Table
 
@@ -104,3 +103,22 @@ def repeated_keys(tables: Tables) -> DataFrame:
         for table, rows in tables.items()
         if table.key
     )
+
+
+def category_conflicts(contracts: DataFrame, categories: DataFrame) -> DataFrame:
+    """The contracts whose title has a keyword of a known category other than the stored one."""
+    titled = contracts.withColumnRenamed("category_id", "stored_category_id").withColumn(
+        "category", title_category("raw_contract_name", default=None)
+    )
+    return (
+        with_category(titled, categories)
+        .where("category_id != stored_category_id")
+        .selectExpr(
+            "contract_id",
+            "school_id",
+            "raw_contract_name",
+            "contract_amount",
+            "stored_category_id",
+            "category_id AS title_category_id",
+        )
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.metering import RowMeter
 from larder.operators import cleaning, date_split, demand, forecast, loading
-from larder.operators.date_split import DateSplit
 from larder.operators.forecast import Contest
 from larder.plans import steps
 from larder.schemas import MEAL_FEED, RECIPES, SCHOOLS
@@ -97,10 +96,10 @@ def compare_forecast_models(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Compare the linear model and the forest on the test dates, and write the result as CSV."""
-    contest, _ = run_contest(demand_features(spark, data_dir, work_dir, settings), settings)
-    reports = Reports(Store(spark, data_dir, work_dir), "compare_forecast_models")
-    reports.csv("model_comparison", contest.comparison())
-    return contest.comparison()
+    store = Store(spark, data_dir, work_dir)
+    comparison = _contest(store, settings).comparison()
+    Reports(store, "compare_forecast_models").csv("model_comparison", comparison)
+    return comparison
 
 
 def forecast_prediction_pairs(
@@ -110,8 +109,7 @@ def forecast_prediction_pairs(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Pair actual with predicted demand on the test dates for both models, for a scatter chart."""
-    contest, _ = run_contest(demand_features(spark, data_dir, work_dir, settings), settings)
-    return contest.prediction_pairs()
+    return _contest(Store(spark, data_dir, work_dir), settings).prediction_pairs()
 
 
 def forecast_error_by_ingredient(
@@ -121,8 +119,7 @@ def forecast_error_by_ingredient(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Show per ingredient whether the winning model beats simply repeating the last value."""
-    contest, _ = run_contest(demand_features(spark, data_dir, work_dir, settings), settings)
-    return contest.errors_by_ingredient()
+    return _contest(Store(spark, data_dir, work_dir), settings).errors_by_ingredient()
 
 
 def forecast_backtest(
@@ -142,29 +139,22 @@ def forecast_ingredient_demand(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Train both models, predict every feature row with the better one, and write it as CSV."""
-    features = demand_features(spark, data_dir, work_dir, settings)
-    contest, split = run_contest(features, settings)
-    reports = Reports(Store(spark, data_dir, work_dir), "forecast_ingredient_demand")
-    return publish_forecast(contest, features, reports).selectExpr(
+    store = Store(spark, data_dir, work_dir)
+    contest = _contest(store, settings)
+    return publish_forecast(contest, Reports(store, "forecast_ingredient_demand")).selectExpr(
         *demand.DEMAND_KEY,
         demand.TARGET,
-        f"{split.is_test} AS is_test",
+        f"{contest.split.is_test} AS is_test",
         f"'{contest.winner}' AS model",
         "predicted_demand",
     )
 
 
-def run_contest(features: DataFrame, settings: ForecastSettings) -> tuple[Contest, DateSplit]:
-    """Split the feature rows by date and let the two models compete."""
-    split = date_split.split_by_date(features, "base_date", settings)
-    return forecast.hold_contest(features, split, settings), split
-
-
-def publish_forecast(contest: Contest, features: DataFrame, reports: Reports) -> DataFrame:
+def publish_forecast(contest: Contest, reports: Reports) -> DataFrame:
     """Write the model comparison and the winner's predictions, and return the predictions."""
-    predictions = contest.predict(features)
+    predictions = contest.predictions()
     run_together(
-        features.sparkSession,
+        predictions.sparkSession,
         partial(reports.csv, "model_comparison", contest.comparison()),
         partial(reports.csv, "predictions", predictions),
     )
@@ -178,3 +168,8 @@ def _exported_meals(store: Store) -> DataFrame:
 
 def _history(store: Store, settings: ForecastSettings) -> DataFrame:
     return steps.demand_history(store, _exported_meals(store), settings.long_lag)
+
+
+def _contest(store: Store, settings: ForecastSettings) -> Contest:
+    features = demand.feature_rows(_history(store, settings), settings.long_lag)
+    return forecast.hold_contest(features, settings)

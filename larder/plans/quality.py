@@ -73,6 +73,14 @@ def store_duplicate_key_report(
     return integrity.repeated_keys(Store(spark, data_dir, work_dir).read_by_table(*keyed))
 
 
+def miscategorised_contracts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """List stored contracts whose title points to another category; each distorts two balances."""
+    store = Store(spark, data_dir, work_dir)
+    return integrity.category_conflicts(*store.read_all(CONTRACTS, CATEGORIES))
+
+
 def duplicate_meal_keys(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -92,6 +100,14 @@ def unmatched_school_names(
     )
 
 
+def recoverable_school_names(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Find the unmatched names that differ from a school's only in case, spaces or Unicode form."""
+    unknown = unmatched_school_names(spark, data_dir, work_dir)
+    return feed_quality.respelt_schools(unknown, Store(spark, data_dir, work_dir).read(SCHOOLS))
+
+
 def menus_without_recipe(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -92,6 +92,17 @@ FROM (SELECT {table.id_column} AS id, row_number() OVER same AS copy_no,
     if table.key
 )
 
+CATEGORY_CONFLICTS = f"""
+WITH {KEYWORD_RULES},
+titled AS (
+    SELECT contract_id, school_id, raw_contract_name, contract_amount,
+           category_id AS stored_category_id, arg_min(category, rule_no) AS category
+    FROM supply_contracts JOIN rules ON contains(raw_contract_name, keyword) GROUP BY ALL)
+SELECT titled.* EXCLUDE (category), max(category_id) AS title_category_id
+FROM titled JOIN ingredient_categories ON category = {trim("category_name")}
+GROUP BY ALL HAVING title_category_id != stored_category_id
+"""
+
 REPEATED_MEALS = f"""
 WITH {CLEAN_MEALS}
 SELECT school_name, meal_date, menu_type, count(*) AS line_count,

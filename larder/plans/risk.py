@@ -83,6 +83,18 @@ def alert_listing(
     return alerts
 
 
+def replenishment_plan(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    thresholds: RiskThresholds = RiskThresholds(),
+) -> DataFrame:
+    """Tell how much more each school must contract to clear a current alert, and from whom."""
+    store = Store(spark, data_dir, work_dir)
+    risk = steps.stored_risk(store, thresholds)
+    return risk_reports.top_ups(risk, store.read(CONTRACTS), thresholds)
+
+
 def risk_heatmap(
     spark: SparkSession,
     data_dir: str,

@@ -72,6 +72,19 @@ FROM risk LEFT JOIN schools USING (school_id) LEFT JOIN ingredient_categories US
 WHERE stockout_risk_level > 0
 """
 
+TOP_UPS = f"""
+WITH {RISK},
+latest AS (
+    FROM risk WHERE demand_cost > 0
+    QUALIFY log_date = max(log_date) OVER (PARTITION BY school_id, category_id))
+SELECT school_id, category_id, log_date, stockout_risk_level, demand_cost, stock_diff,
+       ceil(120 * demand_cost) * 0.01 - stock_diff AS top_up,
+       (SELECT supplier_id FROM supply_contracts c
+        WHERE c.school_id = l.school_id AND c.category_id = l.category_id
+        ORDER BY delivery_start DESC, contract_id DESC LIMIT 1) AS last_supplier_id
+FROM latest l WHERE stockout_risk_level > 0
+"""
+
 WORST_LEVELS = f"""
 WITH {RISK},
 named AS (

@@ -1,5 +1,6 @@
 """The Spark session, and what the jobs need to know about it."""
 
+import re
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,26 +13,23 @@ from pyspark.sql import SparkSession
 from larder.errors import SettingError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_SPLIT_EVERY_SKEWED_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-_SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Decimal sums and windows cost much per byte, so even small shuffles should use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # One batch of a stream generates more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``spark-submit`` or from ``config``."""
-    settings = {**_SESSION_DEFAULTS, **(config or {})}
-    return SparkSession.builder.appName("larder").config(map=settings).getOrCreate()
+    settings = {**_STARTUP_SETTINGS, **(config or {})}
+    spark = SparkSession.builder.appName("larder").config(map=settings).getOrCreate()
+    # Decimal sums and windows cost much per byte, so even small shuffles should use every core.
+    _set_unless_chosen(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+    return spark
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
@@ -40,8 +38,7 @@ def split_skewed_joins(spark: SparkSession) -> None:
     One school or supplier can hold a third of a table. By default Spark leaves such a key in one
     task if an aggregate on the same key follows. An explicit choice in the session is respected.
     """
-    if spark.conf.get(_SPLIT_EVERY_SKEWED_JOIN, None) is None:
-        spark.conf.set(_SPLIT_EVERY_SKEWED_JOIN, "true")
+    _set_unless_chosen(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SettingError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="larder-")
     if context.getCheckpointDir() is None:
@@ -77,3 +74,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
     return [future.result() for future in running]
+
+
+def _set_unless_chosen(spark: SparkSession, setting: str, value: str) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)

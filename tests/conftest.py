@@ -8,13 +8,17 @@ from larder.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# The tables are tiny, so a JVM that warms up fast beats one that runs fast.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.

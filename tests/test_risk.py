@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 from itertools import pairwise
 
 import pytest
@@ -69,6 +70,18 @@ def test_thresholds_are_settings(spark, example_dir):
     assert [labels[1, MEAT, month].stockout_risk_level for month in (1, 2, 3, 4)] == [1, 2, 2, 0]
 
 
+@pytest.mark.parametrize("short_by, level", [(0, 0), (Decimal("0.01"), 1)])
+def test_a_top_up_is_just_enough_to_clear_its_alert(spark, example_dir, tmp_path, short_by, level):
+    plan = risk.replenishment_plan(spark, example_dir)
+    orders = [
+        (100 + n, row.school_id, 1, row.category_id, *[row.log_date] * 3, row.top_up - short_by)
+        for n, row in enumerate(plan.collect())
+    ]
+    topped_up = WORKED_EXAMPLE | {CONTRACTS: WORKED_EXAMPLE[CONTRACTS] + orders}
+    labels = by_month(risk.risk_labels(spark, write_tables(tmp_path / "topped_up", topped_up)))
+    assert [labels[key].stockout_risk_level for key in by_month(plan)] == [level] * 5
+
+
 def test_the_balance_needs_a_category_with_a_cost(spark, tmp_path):
     data_dir = write_tables(tmp_path, WORKED_EXAMPLE | {CATEGORIES: [(MEAT, "육류", 0)]})
     with pytest.raises(NotEnoughDataError, match="cost per person"):
