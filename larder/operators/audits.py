@@ -12,9 +12,10 @@ from larder.operators.cleaning import (
     parse_contract_lines,
     parse_meal_lines,
 )
-from larder.operators.keyed import with_presence
+from larder.operators.keyed import matches_of, with_presence
 from larder.operators.loading import (
     UNRESOLVED_CONTRACTS,
+    on_same_terms,
     with_category,
     with_school,
     with_supplier,
@@ -36,8 +37,10 @@ _CONTRACT_FATES = {
 
 def meal_line_outcomes(feed: DataFrame, schools: DataFrame, stored: DataFrame) -> DataFrame:
     """Every line of the meal export as written, with its ``outcome``."""
-    meals = with_school(clean_meals(feed), schools)
-    fates = with_presence(meals, stored, MEAL_RECORDS.key, "is_stored").select(
+    key = MEAL_RECORDS.key
+    meals = materialize(with_school(clean_meals(feed), schools).selectExpr("line_no", *key))
+    matches = matches_of(meals.where("school_id IS NOT NULL"), stored, MEAL_RECORDS)
+    fates = with_presence(meals, matches, key, "is_stored").select(
         "line_no", first_that_applies(_MEAL_FATES, INSERTED).alias("fate")
     )
     return _with_outcome(parse_meal_lines(_keeping_cells(feed)), fates)
@@ -55,11 +58,12 @@ def contract_line_outcomes(
     Contracts are told apart by names here, so that no supplier needs to be registered.
     """
     identity = ["school_name", "supplier_name", "category", *CONTRACT_DATES, "contract_amount"]
-    contracts = materialize(clean_contracts(feed).selectExpr("line_no", *identity))
+    placed = with_category(with_school(clean_contracts(feed), schools), categories)
+    contracts = materialize(placed.selectExpr("line_no", "school_id", "category_id", *identity))
     firsts = contracts.groupBy(*identity).agg(*exprs("min(line_no) AS line_no", "true AS is_first"))
-    resolved = with_supplier(with_category(with_school(contracts, schools), categories), suppliers)
+    resolved = with_supplier(contracts, suppliers)
     fates = (
-        with_presence(resolved, stored, CONTRACTS.key, "is_stored")
+        with_presence(resolved, on_same_terms(contracts, stored), CONTRACTS.key, "is_stored")
         .join(firsts.select("line_no", "is_first"), "line_no", "left")
         .select("line_no", first_that_applies(_CONTRACT_FATES, INSERTED).alias("fate"))
     )

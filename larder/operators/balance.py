@@ -110,6 +110,14 @@ def stock_balance(contracts: DataFrame, meals: DataFrame, categories: DataFrame)
     )
 
 
+def supply_by_category(contracts: DataFrame, meals: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows that add up to the supply of exactly the categories that have balance rows."""
+    supplied = contracts.selectExpr("category_id", "contract_amount AS supply_cost")
+    if meals.isEmpty():
+        return supplied
+    return supplied.union(categories.where("cost_per_person > 0").selectExpr("category_id", "0"))
+
+
 def with_risk(balance: DataFrame, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
     """Each balance row with its level: the stock left at the month's end against its demand."""
     levelled = balance.select(

@@ -13,6 +13,7 @@ from larder.schemas import Table
 from larder.session import shuffle_width
 
 _ID_LANES_PER_PARTITION = 8
+_LONGEST_DATE_LIST = 1000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -59,9 +60,11 @@ def distinct_dates(rows: DataFrame, expression: str) -> list[date]:
 
 
 def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows on the batch's dates, by a filter that lets Parquet skip all other dates."""
-    dates = ", ".join(f"DATE '{day}'" for day in distinct_dates(batch, column))
-    return stored.where(f"{column} IN ({dates or 'NULL'})")
+    """The stored rows that may share a date with the batch, by a filter that reaches the scan."""
+    dates = [f"DATE '{day}'" for day in distinct_dates(batch, column)] or ["NULL"]
+    if len(dates) > _LONGEST_DATE_LIST:
+        return stored.where(f"{column} >= {dates[0]} AND {column} <= {dates[-1]}")
+    return stored.where(f"{column} IN ({', '.join(dates)})")
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,11 +104,16 @@ def with_new_ids(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(id_column, F.coalesce(id_column, new_id))
 
 
-def rows_to_insert(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Insert-or-ignore: the rows of ``batch``, which has one per key, whose key is not stored."""
+def matches_of(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The stored rows that have the key of a row of ``batch``, which has one per key."""
     if table.dated_by:
         stored = on_dates_of(stored, batch, table.dated_by)
-    return without_keys_of(batch, touched_by(stored, batch, table.key), table.key)
+    return touched_by(stored, batch, table.key)
+
+
+def rows_to_insert(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Insert-or-ignore: the rows of ``batch``, which has one per key, whose key is not stored."""
+    return without_keys_of(batch, matches_of(batch, stored, table), table.key)
 
 
 def merge_by_key(
@@ -130,7 +138,7 @@ def merge_by_key(
     if keep_untouched:
         paired = incoming.join(stored, list(table.key), "full")
     else:
-        paired = incoming.join(touched_by(stored, batch, table.key), list(table.key), "left")
+        paired = incoming.join(matches_of(batch, stored, table), list(table.key), "left")
     merged = paired.selectExpr(
         table.id_column,
         *table.key,

@@ -54,15 +54,20 @@ def new_suppliers(contracts: DataFrame, suppliers: DataFrame) -> DataFrame:
     return names.join(known, "supplier_name", "left_anti")
 
 
+def on_same_terms(contracts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored contracts whose key, the supplier aside, one of the cleaned ``contracts`` has."""
+    terms = [name for name in CONTRACTS.key if name != "supplier_id"]
+    same_dates = on_dates_of(stored, contracts, CONTRACTS.dated_by)
+    return touched_by(same_dates, contracts.select(*terms).distinct(), terms)
+
+
 def new_contracts(contracts: DataFrame, suppliers: DataFrame, stored: DataFrame) -> DataFrame:
     """The first line of each contract that is not stored yet, with its ``line_no``.
 
     ``contracts`` has its school and category ids; ``suppliers`` includes the newly registered.
     """
     key = list(CONTRACTS.key)
-    terms = [name for name in key if name != "supplier_id"]
-    same_dates = on_dates_of(stored, contracts, CONTRACTS.dated_by)
-    candidates = touched_by(same_dates, contracts.select(*terms).distinct(), terms)
+    candidates = on_same_terms(contracts, stored)
     resolved = with_supplier(contracts, suppliers).dropna(subset=key)
     lines = resolved.selectExpr(*key, "raw_contract_name", "supplier_name", "line_no")
     return without_keys_of(first_per_key(lines, key, "line_no"), candidates, key)

@@ -114,7 +114,10 @@ def top_category_balance(
 ) -> DataFrame:
     """Show each school's monthly supply and demand in the categories with the most supply."""
     store = Store(spark, data_dir, work_dir)
-    return risk_reports.top_categories(steps.stored_balance(store), store.read(CATEGORIES), top_n)
+    contracts, meals, categories = store.read_all(CONTRACTS, MEAL_RECORDS, CATEGORIES)
+    rows = balance.stock_balance(contracts, meals, categories)
+    supply = balance.supply_by_category(contracts, meals, categories)
+    return risk_reports.top_categories(rows, categories, top_n, supply)
 
 
 def top_category_monthly_totals(

@@ -10,7 +10,7 @@ import pytest
 from larder.errors import NotEnoughDataError
 from larder.operators import risk_model, title_model
 from larder.operators.date_split import split_dates
-from larder.operators.forest import bin_edges, fit_forest
+from larder.operators.forest import bin_edges, fit_forest, stray_edge
 from larder.operators.least_squares import fit_linear
 from larder.plans import forecasting, forecasting_sql, quality, risk
 from larder.schemas import CATEGORIES, CONTRACTS, RECIPES
@@ -45,11 +45,6 @@ def rmse(predicted, rows):
     return np.sqrt(np.mean((predicted - rows.estimated_demand) ** 2))
 
 
-@pytest.fixture(scope="module")
-def features(sample_dir):
-    return feature_table(sample_dir)
-
-
 @pytest.mark.parametrize("count, training", [(2, 1), (3, 2), (5, 4), (7, 5), (10, 8), (35, 28)])
 def test_the_split_counts_dates(count, training):
     dates = [date(2024, 1, 1) + timedelta(days=n * n) for n in range(count)]
@@ -101,9 +96,19 @@ def test_constant_and_collinear_features_do_no_harm(spark):
     assert fit_linear(rows.limit(1), ["x", "z"], "y").coefficients == (2, 0, 0)
 
 
-def test_each_ingredient_gets_its_own_best_fit(spark, sample_dir, features):
+def test_a_huge_stray_does_not_make_features_look_collinear(spark):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame(rng.normal(30, 5, size=(400, len(FEATURES))), columns=FEATURES)
+    rows["estimated_demand"] = rows.lag_1 + rng.normal(size=len(rows))
+    rows.loc[0, ["lag_1", "rolling_7_mean"]] = 7e8, 1e8
+    model = fit_linear(spark.createDataFrame(rows), FEATURES, "estimated_demand")
+    fitted = model.coefficients[0] + rows[FEATURES] @ model.coefficients[1:]
+    assert list(fitted) == pytest.approx(list(exact_fit(rows)(rows)), abs=0.01)
+
+
+def test_each_ingredient_gets_its_own_best_fit(spark, data_dir):
     expected = []
-    for ingredient_id, rows in features.groupby("ingredient_id"):
+    for ingredient_id, rows in feature_table(data_dir).groupby("ingredient_id"):
         train, test = rows[~rows.is_test], rows[rows.is_test]
         fit = exact_fit(train)
         expected.append(
@@ -115,7 +120,7 @@ def test_each_ingredient_gets_its_own_best_fit(spark, sample_dir, features):
                 "test_rmse": rmse(fit(test).clip(0), test),
             }
         )
-    found = rows_of(forecasting.per_ingredient_demand_models(spark, sample_dir))
+    found = rows_of(forecasting.per_ingredient_demand_models(spark, data_dir))
     assert_same_rows(found, expected, tolerance=1e-6)
 
 
@@ -142,9 +147,9 @@ def test_the_recursive_forecast_feeds_on_its_own_predictions(spark, data_dir):
     assert_same_rows(found, expected, tolerance=1e-6)
 
 
-def test_the_better_of_both_full_models_predicts_every_row(spark, sample_dir, work_dir, features):
+def test_the_better_of_both_full_models_predicts_every_row(spark, data_dir, work_dir):
     job = forecasting.forecast_ingredient_demand
-    predicted = job(spark, sample_dir, work_dir).toPandas()
+    predicted, features = job(spark, data_dir, work_dir).toPandas(), feature_table(data_dir)
     train, test = features[~features.is_test], features[features.is_test]
     linear, forest = read_report(work_dir, job.__name__, "model_comparison")
     errors = exact_fit(train)(test).clip(0) - test.estimated_demand
@@ -162,10 +167,11 @@ def test_the_better_of_both_full_models_predicts_every_row(spark, sample_dir, wo
     assert len(written) == len(features) and {*FEATURES, "predicted_demand"} < written[0].keys()
 
 
-def test_comparison_pairs_and_ingredient_errors_agree(spark, sample_dir, features):
+def test_comparison_pairs_and_ingredient_errors_agree(spark, awkward_dir):
     def run(job):
-        return job(spark, sample_dir, settings=SMALL_FOREST).toPandas()
+        return job(spark, awkward_dir, settings=SMALL_FOREST).toPandas()
 
+    features = feature_table(awkward_dir)
     scores = run(forecasting.compare_forecast_models).set_index("model")
     assert scores.is_best.sum() == 1 and scores.is_best[scores.rmse.idxmin()]
     for model, pairs in run(forecasting.forecast_prediction_pairs).groupby("model"):
@@ -182,8 +188,9 @@ def test_comparison_pairs_and_ingredient_errors_agree(spark, sample_dir, feature
     assert list(errors.naive_mae) == pytest.approx(list(naive))
 
 
-def test_the_backtest_trains_only_on_earlier_months(spark, sample_dir, features):
-    trials = forecasting.forecast_backtest(spark, sample_dir, settings=SMALL_FOREST).toPandas()
+def test_the_backtest_trains_only_on_earlier_months(spark, data_dir):
+    features = feature_table(data_dir)
+    trials = forecasting.forecast_backtest(spark, data_dir, settings=SMALL_FOREST).toPandas()
     months = features.base_date.map(lambda day: f"{day:%Y-%m}")
     assert sorted(set(trials.test_month)) == sorted(set(months))[-3:]
     for month, scores in trials.set_index("model").groupby("test_month"):
@@ -205,20 +212,33 @@ def test_the_forest_learns_what_no_line_can(spark):
     assert held_out.selectExpr("avg(abs(guess - y))").first()[0] < 1
 
 
-def test_bins_reach_into_the_tail_but_ignore_a_stray():
-    quantiles = np.quantile(np.random.default_rng(1).lognormal(size=50_000), np.linspace(0, 1, 256))
-    edges = bin_edges(quantiles, 32)
-    assert 24 <= len(edges) < 32 and edges[-1] == quantiles[-2]
-    assert bin_edges([*quantiles[:-1], 2e9], 32) == edges
-    assert bin_edges([0] * 255 + [1], 32) == [0, 1]
+def test_one_mistyped_row_does_not_spoil_the_forest(spark):
+    rows = spark.range(150_000).selectExpr(
+        "if(id = 77, 2e9, 100 + pmod(hash(id), 900)) AS x",
+        *(f"pmod(hash(id, {n}), 1000) AS noise_{n}" for n in range(3)),
+    )
+    labelled = rows.selectExpr("*", "x / 10 AS y")
+    model = fit_forest(labelled, rows.columns, "y", ForecastSettings(trees=4, max_depth=6))
+    usual = model.score(labelled.where("x < 1000"), "guess")
+    assert usual.selectExpr("max(abs(guess - y))").first()[0] < 10
+
+
+def test_bins_reach_into_the_tail_and_stop_before_strays():
+    sample = np.random.default_rng(1).lognormal(5, 0.8, size=50_000)
+    values, counts = np.unique(sample.round(), return_counts=True)
+    edges = bin_edges(values, counts, 32)
+    assert 24 <= len(edges) < 32 and edges[-1] > np.quantile(sample, 0.995)
+    assert stray_edge(values, counts) == np.inf
+    assert values[-1] < stray_edge(np.append(values, [1e6, 2e9]), np.append(counts, [3, 1])) < 1e6
+    assert bin_edges(np.array([0, 1]), np.array([9999, 1]), 32) == [0, 1]
 
 
-def test_next_month_risk_beats_guessing_the_usual_level(spark, larger_sample_dir):
+def test_next_month_risk_beats_guessing_the_usual_level(spark, data_dir):
     def level_after(row):
         following = (pd.Timestamp(row.log_date) + pd.offsets.MonthEnd()).date()
         return levels.get((row.school_id, row.category_id, following))
 
-    labels = risk.risk_labels(spark, larger_sample_dir).collect()
+    labels = risk.risk_labels(spark, data_dir).collect()
     levels = {row[:3]: row.stockout_risk_level for row in labels}
     examples = {row[:3]: level_after(row) for row in labels if level_after(row) is not None}
     dates = sorted({day for *_, day in examples})
@@ -226,7 +246,7 @@ def test_next_month_risk_beats_guessing_the_usual_level(spark, larger_sample_dir
     trained_on = Counter(level for key, level in examples.items() if key[2] < first_test)
     usual = max(trained_on, key=trained_on.get)
 
-    tested = risk.next_month_risk_model(spark, larger_sample_dir).collect()
+    tested = risk.next_month_risk_model(spark, data_dir).collect()
     held_out = {key: level for key, level in examples.items() if key[2] >= first_test}
     assert {row[:3]: row.next_level for row in tested} == held_out
     assert all(0 <= row.risk_probability <= 1 for row in tested)
