@@ -11,9 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from larder.schemas import CONTRACT_FEED, MEAL_FEED, SOURCE_FILES, STORE_TABLES
+from larder.settings import ForecastSettings
 
 ALL_TABLES = (SOURCE_FILES, MEAL_FEED, CONTRACT_FEED, *STORE_TABLES)
 
+# For tests of what surrounds the forest. The full-size forest has a test of its own.
+SMALL_FOREST = ForecastSettings(trees=3, max_depth=6)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

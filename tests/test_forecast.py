@@ -17,28 +17,8 @@ from larder.schemas import CATEGORIES, CONTRACTS, RECIPES
 from larder.settings import ForecastSettings
 from larder.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, query, read_report, rows_of, write_tables
-
-SMALL_FOREST = ForecastSettings(trees=3, max_depth=6)
-FEATURES = list(SMALL_FOREST.features)
-KEY = ["school_id", "ingredient_id", "base_date"]
-
-
-def feature_table(data_dir):
-    """The feature rows, with ``is_test`` by the default split."""
-    rows = pd.DataFrame(query(data_dir, forecasting_sql.DEMAND_FEATURES))
-    dates = sorted(rows.base_date.unique())
-    return rows.assign(is_test=rows.base_date >= dates[len(dates) * 4 // 5])
-
-
-def exact_fit(train):
-    """The least-squares fit of ``train``, as a function from rows to fitted values."""
-
-    def design(rows):
-        return np.column_stack([np.ones(len(rows)), rows[FEATURES].to_numpy(float)])
-
-    weights = np.linalg.lstsq(design(train), train.estimated_demand.to_numpy())[0]
-    return lambda rows: design(rows) @ weights
+from tests.exact import FEATURES, KEY, exact_fit, feature_table
+from tests.support import SMALL_FOREST, assert_same_rows, query, read_report, rows_of, write_tables
 
 
 def rmse(predicted, rows):

@@ -1,8 +1,7 @@
 """Cell parsing, against Python's own. The malformed cells are made up for these tests."""
 
-import re
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ from larder.operators import cleaning
 from larder.schemas import CONTRACT_FEED, MEAL_FEED
 from larder.settings import ForecastSettings, RiskThresholds
 from tests.awkward import ODD_NUMBERS
+from tests.exact import read_number
 from tests.support import frame
 
 EXTREME_NUMBERS = [
@@ -41,18 +41,6 @@ def evaluate(spark, cells, *expressions):
     return [tuple(row) if len(row) > 1 else row[0] for row in results]
 
 
-def read_number(text):
-    """A cell as a whole number, an amount and a rate."""
-    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII):
-        return None, None, None
-    with localcontext(prec=200, Emax=10**17, Emin=-(10**17), rounding=ROUND_HALF_UP):
-        value, cent = Decimal(text), Decimal("0.01")
-        is_int = -(2**31) <= value < 2**31 and value == value.to_integral_value()
-        fits = abs(value) < Decimal("9999999999999.995")
-        rate = Decimal(min(max(value, 0), 100)).quantize(cent)
-        return int(value) if is_int else None, value.quantize(cent) if fits else None, rate
-
-
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(

@@ -22,8 +22,8 @@ from larder.settings import Pacing
 from larder.sources.store import Store
 from larder.streaming import forecasting as forecast_streams
 from larder.streaming import loads, loads_sql, totals, totals_sql
+from tests.exact import KEY, exact_fit, feature_table
 from tests.support import ALL_TABLES, assert_same_rows, query, rows_of
-from tests.test_forecast import KEY, exact_fit, feature_table
 
 ONE_FILE_AT_A_TIME = Pacing(files_per_batch=1, compact_after=2)
 
