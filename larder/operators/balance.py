@@ -11,6 +11,7 @@ from larder.errors import NotEnoughDataError
 from larder.functions.labels import demand_ratio, risk_level, risk_note
 from larder.functions.sql import exprs
 from larder.operators.catalog import Catalog
+from larder.operators.keyed import by_school, touched_by
 from larder.operators.tally import stack
 from larder.settings import RiskThresholds
 
@@ -68,20 +69,22 @@ def monthly_headcount(meals: DataFrame) -> DataFrame:
     return months.agg(F.expr("sum(actual_meal_cnt) AS actual_meal_cnt"))
 
 
-def running_balance(supply: DataFrame, headcount: DataFrame, categories: Catalog) -> DataFrame:
+def monthly_sums(contracts: DataFrame, meals: DataFrame) -> DataFrame:
+    """Monthly supply, which has a category, stacked on monthly headcounts, which have none."""
+    return stack([monthly_supply(contracts), monthly_headcount(meals)])
+
+
+def running_balance(sums: DataFrame, categories: Catalog) -> DataFrame:
     """One row per series and month with supply or demand, and the stock that has built up.
 
-    Either input may hold several partial sums for a month. The two sides are stacked rather than
-    joined, so that one shuffle by series serves both the merge and the running sums.
+    ``sums`` is shaped like ``monthly_sums`` and may hold several partial sums for a month. It is
+    shuffled by school before categories multiply the headcounts. That one shuffle serves the merge
+    of the two sides, the running sums and any later summary per school.
     """
     if categories.is_empty:
         raise NotEnoughDataError("no ingredient category has a cost per person above 0")
-    demand = categories.spread(headcount).selectExpr(
-        *BALANCE_KEY, "actual_meal_cnt", "cost_per_person"
-    )
     months = (
-        stack([supply, demand])
-        .repartition(*SERIES)
+        categories.spread(by_school(sums))
         .groupBy(*BALANCE_KEY)
         .agg(
             *exprs(
@@ -105,9 +108,7 @@ def running_balance(supply: DataFrame, headcount: DataFrame, categories: Catalog
 
 def stock_balance(contracts: DataFrame, meals: DataFrame, categories: DataFrame) -> DataFrame:
     """The running balance of stored contracts and meals."""
-    return running_balance(
-        monthly_supply(contracts), monthly_headcount(meals), priced_categories(categories)
-    )
+    return running_balance(monthly_sums(contracts, meals), priced_categories(categories))
 
 
 def supply_by_category(contracts: DataFrame, meals: DataFrame, categories: DataFrame) -> DataFrame:
@@ -143,11 +144,23 @@ def log_entries(risk: DataFrame) -> DataFrame:
     )
 
 
-def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of ``new`` that ``old`` lacks or has with another stock, demand or level."""
+def risk_changes(
+    contracts: DataFrame,
+    meals: DataFrame,
+    categories: DataFrame,
+    added: DataFrame,
+    thresholds: RiskThresholds = RiskThresholds(),
+) -> DataFrame:
+    """The risk rows that the ``added`` monthly sums create, or give another stock, demand or level.
+
+    Only the schools in ``added`` are balanced.
+    """
+    affected = added.select("school_id").distinct()
+    contracts, meals = (touched_by(rows, affected, ["school_id"]) for rows in (contracts, meals))
+    before, priced = monthly_sums(contracts, meals), priced_categories(categories)
 
-    def figures(risk: DataFrame, age: str, *extra: str) -> DataFrame:
-        return risk.selectExpr(
+    def figures(sums: DataFrame, age: str, *extra: str) -> DataFrame:
+        return with_risk(running_balance(sums, priced), thresholds).selectExpr(
             *BALANCE_KEY,
             f"estimated_stock AS {age}_stock",
             f"demand_cost AS {age}_demand",
@@ -155,7 +168,8 @@ def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             *extra,
         )
 
-    both = figures(old, "old").join(figures(new, "new", "note"), list(BALANCE_KEY), "right")
+    new = figures(stack([before, added]), "new", "note")
+    both = figures(before, "old").join(new, list(BALANCE_KEY), "right")
     unchanged = "old_stock <=> new_stock AND old_demand <=> new_demand AND old_level <=> new_level"
     return both.where(f"NOT ({unchanged})").selectExpr(
         *BALANCE_KEY,

@@ -26,12 +26,27 @@ class Catalog:
         return not self._head
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Each of ``rows`` once per entry, with the entry's columns added."""
+        """Each of ``rows`` once per entry, with the entry's columns added.
+
+        Rows that already have a value in the catalog's first column pass once, with nulls in its
+        other columns. So they can share a shuffle with the rows that are yet to be multiplied.
+        """
+        key, *details = self._entries.columns
+        if key not in rows.columns:
+            rows = rows.withColumn(key, F.lit(None))
         if len(self._head) <= self._inline_limit:
             as_json = F.lit(f"[{','.join(self._head)}]")
             entries = F.from_json(as_json, ArrayType(self._entries.schema))
-            return rows.select("*", F.inline(entries))
-        shards = self._entries.count() // self._inline_limit + 1
-        sharded = self._entries.selectExpr("*", f"pmod(hash(*), {shards}) AS _shard")
-        repeated = rows.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS _shard")
-        return repeated.join(sharded, "_shard").drop("_shard")
+            paired = rows.withColumn("_entry", F.explode_outer(F.when(F.isnull(key), entries)))
+        else:
+            count = self._entries.count() // self._inline_limit + 1
+            shards = f"explode_outer(if({key} IS NULL, sequence(0, {count - 1}), NULL)) AS _shard"
+            sharded = self._entries.selectExpr(
+                "struct(*) AS _entry", f"pmod(hash({key}), {count}) AS _shard"
+            )
+            paired = rows.selectExpr("*", shards).join(sharded, "_shard", "left")
+        return paired.selectExpr(
+            *(name for name in rows.columns if name != key),
+            f"coalesce({key}, _entry.{key}) AS {key}",
+            *(f"_entry.{name}" for name in details),
+        ).where(f"{key} IS NOT NULL")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from larder.functions.dates import month_label
 from larder.functions.sql import exprs
 from larder.operators.balance import SERIES, priced_categories
-from larder.operators.keyed import last_per_key, look_up
+from larder.operators.keyed import by_school, last_per_key, look_up
 from larder.operators.tally import stack
-from larder.session import shuffle_width
 
 _DEAL = ("school_id", "supplier_id", "category_id")
 
@@ -148,24 +147,19 @@ def _meal_days(changes: DataFrame, meals: DataFrame, categories: DataFrame) -> D
     Days are shuffled by school before they are repeated per category, and not again after.
     """
     served = meals.selectExpr("school_id", "meal_date AS day", "actual_meal_cnt AS diners")
-    events = (
-        stack([changes.withColumnRenamed("category_id", "changed_category"), served])
-        .groupBy("school_id", "changed_category", "day")
-        .agg(*exprs("sum(change) AS change", "sum(diners) AS diners"))
-        .repartition(shuffle_width(meals.sparkSession), "school_id")
-    )
-    so_far = """PARTITION BY school_id, category_id ORDER BY day, changed_category NULLS LAST
+    events = stack([changes, served]).groupBy(*SERIES, "day")
+    days = events.agg(*exprs("sum(change) AS change", "sum(diners) AS diners"))
+    so_far = """PARTITION BY school_id, category_id ORDER BY day, diners NULLS FIRST
                 ROWS UNBOUNDED PRECEDING"""
     return (
         priced_categories(categories)
-        .spread(events)
-        .where("changed_category IS NULL OR changed_category = category_id")
+        .spread(by_school(days))
         .selectExpr(
             "*",
             f"coalesce(sum(change) OVER ({so_far}), 0) AS change_so_far",
             f"sum(diners) OVER ({so_far}) AS diners_so_far",
         )
-        .where("changed_category IS NULL")
+        .where("diners IS NOT NULL")
     )
 
 

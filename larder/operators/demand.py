@@ -6,8 +6,7 @@ from larder.errors import require_columns
 from larder.functions.dates import calendar_columns
 from larder.functions.sql import exprs
 from larder.functions.text import trimmed
-from larder.operators.keyed import with_presence
-from larder.session import shuffle_width
+from larder.operators.keyed import by_school, with_presence
 
 DEMAND_SERIES = ("school_id", "ingredient_id")
 DEMAND_KEY = (*DEMAND_SERIES, "base_date")
@@ -38,14 +37,10 @@ def daily_demand(meals: DataFrame, recipes: DataFrame) -> DataFrame:
     ``with_history`` then run in place. A school has at most one row per day and planned menu.
     """
     require_columns(meals, ("school_id", "student_cnt", "has_recipe"), "the meals for the forecast")
-    planned = (
-        meals.where("school_id IS NOT NULL AND has_recipe")
-        .selectExpr(
-            "school_id", "meal_date AS base_date", "menu_type", "actual_meal_cnt", "student_cnt"
-        )
-        .repartition(shuffle_width(meals.sparkSession), "school_id")
+    planned = meals.where("school_id IS NOT NULL AND has_recipe").selectExpr(
+        "school_id", "meal_date AS base_date", "menu_type", "actual_meal_cnt", "student_cnt"
     )
-    days = planned.join(usable_recipes(recipes), "menu_type").groupBy(*DEMAND_KEY)
+    days = by_school(planned).join(usable_recipes(recipes), "menu_type").groupBy(*DEMAND_KEY)
     return days.agg(
         *exprs(
             "max(actual_meal_cnt) AS actual_meal_cnt",

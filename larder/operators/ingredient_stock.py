@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import month_label
 from larder.functions.sql import exprs
-from larder.operators.keyed import last_per_key
+from larder.operators.keyed import by_school, last_per_key
 from larder.operators.tally import stack
-from larder.session import shuffle_width
 
 _SHELF = ("school_id", "ingredient_id")
 _MENU = ("school_id", "menu_type")
@@ -49,18 +48,23 @@ class Kitchens(NamedTuple):
         needed = self.recipes.where("qty_per_meal > 0")
         return needed.join(self.ingredients, "ingredient_id", "left_semi")
 
+    def by_ingredient(self, of_ingredients: DataFrame, of_menus: DataFrame) -> DataFrame:
+        """Sums per ingredient, stacked on sums per menu repeated for each of the menu's portions.
+
+        They are shuffled by school before recipes multiply them, and need not be again after.
+        """
+        own = of_ingredients.withColumnRenamed("ingredient_id", "own_ingredient_id")
+        both = by_school(stack([own, of_menus])).join(self.portions(), "menu_type", "left")
+        return both.withColumn("ingredient_id", F.coalesce("own_ingredient_id", "ingredient_id"))
+
 
 def monthly_levels(kitchens: Kitchens) -> DataFrame:
     """The running difference of delivered and needed quantities, against the minimum stock."""
-    needs = (
-        kitchens.servings("last_day(meal_date)")
-        .join(kitchens.portions(), "menu_type")
-        .selectExpr(*_SHELF, "day", "diners * qty_per_meal AS needed")
-    )
+    arrivals = kitchens.arrivals("last_day(delivery_date)")
     so_far = "PARTITION BY school_id, ingredient_id ORDER BY day ROWS UNBOUNDED PRECEDING"
     return (
-        stack([kitchens.arrivals("last_day(delivery_date)"), needs])
-        .repartition(*_SHELF)
+        kitchens.by_ingredient(arrivals, kitchens.servings("last_day(meal_date)"))
+        .withColumn("needed", F.expr("diners * qty_per_meal"))
         .groupBy(*_SHELF, "day")
         .agg(*exprs(_total("delivered"), _total("needed")))
         .selectExpr("*", f"sum(delivered - needed) OVER ({so_far}) AS stock_diff")
@@ -80,20 +84,14 @@ def recipe_costs(kitchens: Kitchens, categories: DataFrame) -> DataFrame:
     """The monthly cost of each category's needs, at each school's latest price on the day.
 
     Prices and meals share one timeline per school and ingredient, along which the last price is
-    carried forward, so no need is compared with more than one delivery. The days are shuffled by
-    school before recipes multiply them, and not again after.
+    carried forward, so no need is compared with more than one delivery.
     """
-    prices = kitchens.deliveries.groupBy(
-        "school_id", *exprs("ingredient_id AS priced_id", "delivery_date AS day")
-    ).agg(F.expr("max_by(unit_price, delivery_id) AS price"))
+    delivery_days = kitchens.deliveries.groupBy(*_SHELF, F.expr("delivery_date AS day"))
+    prices = delivery_days.agg(F.expr("max_by(unit_price, delivery_id) AS price"))
     so_far = """PARTITION BY school_id, ingredient_id ORDER BY day, price NULLS LAST
                 ROWS UNBOUNDED PRECEDING"""
     by_portion = (
-        stack([prices, kitchens.servings("meal_date")])
-        .repartition(shuffle_width(prices.sparkSession), "school_id")
-        .join(kitchens.portions(), "menu_type", "left")
-        .withColumn("ingredient_id", F.coalesce("ingredient_id", "priced_id"))
-        .where("ingredient_id IS NOT NULL")
+        kitchens.by_ingredient(prices, kitchens.servings("meal_date"))
         .selectExpr("*", f"last(price) IGNORE NULLS OVER ({so_far}) AS latest_price")
         .where("diners IS NOT NULL")
         .groupBy("ingredient_id", "qty_per_meal", F.expr("trunc(day, 'month') AS month_start"))
@@ -187,14 +185,9 @@ def _lots_and_menus(kitchens: Kitchens) -> DataFrame:
     """One row per school and ingredient with its daily deliveries and its menus' daily meals."""
     delivery_day, meal_day = "bigint(unix_date(delivery_date))", "bigint(unix_date(meal_date))"
     lots = "sort_array(collect_list(struct(day, delivered))) AS lots"
+    meals = "sort_array(collect_list(struct(day, diners))) AS meals"
     supply = kitchens.arrivals(delivery_day).groupBy(*_SHELF).agg(*exprs(lots, _total("delivered")))
-    needs = (
-        kitchens.servings(meal_day)
-        .groupBy(*_MENU)
-        .agg(*exprs("sort_array(collect_list(struct(day, diners))) AS meals", "sum(diners) AS fed"))
-        .join(kitchens.portions(), "menu_type")
-        .selectExpr(*_SHELF, "struct(qty_per_meal, meals) AS menu", "fed * qty_per_meal AS needed")
-    )
+    menus = kitchens.servings(meal_day).groupBy(*_MENU).agg(*exprs(meals, "sum(diners) AS diners"))
     all_days = stack(
         [
             kitchens.deliveries.selectExpr(f"{delivery_day} AS day"),
@@ -202,12 +195,16 @@ def _lots_and_menus(kitchens: Kitchens) -> DataFrame:
         ]
     )
     return (
-        stack([supply, needs])
-        .repartition(shuffle_width(supply.sparkSession), *_SHELF)
+        kitchens.by_ingredient(supply, menus)
+        .withColumn("needed", F.expr("diners * qty_per_meal"))
         .groupBy(*_SHELF)
         .agg(
-            *exprs("flatten(collect_list(lots)) AS lots", "collect_list(menu) AS menus"),
-            *exprs(_total("delivered"), _total("needed")),
+            *exprs(
+                "flatten(collect_list(lots)) AS lots",
+                "collect_list(struct(qty_per_meal, meals)) FILTER (WHERE needed > 0) AS menus",
+                _total("delivered"),
+                _total("needed"),
+            )
         )
         .join(kitchens.ingredients, "ingredient_id")
         .withColumn("life", F.expr("greatest(shelf_life, 0)"))

@@ -36,6 +36,14 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, extreme: str)
     return picked.selectExpr(*rows.columns)
 
 
+def by_school(rows: DataFrame) -> DataFrame:
+    """Partition daily or monthly sums by school, ahead of a step that multiplies them.
+
+    The number of partitions is fixed, since Spark would merge them by their size before that step.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), "school_id")
+
+
 def look_up(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import balance, loading, risk_model, risk_reports
-from larder.operators.keyed import merge_by_key, touched_by
+from larder.operators.keyed import merge_by_key
+from larder.operators.tally import stack
 from larder.plans import steps
 from larder.schemas import (
     CATEGORIES,
@@ -51,11 +52,8 @@ def prorated_risk_labels(
     """Label the risk with each contract spread over its delivery days, up to the last meal."""
     store = Store(spark, data_dir, work_dir)
     contracts, meals, categories = store.read_all(CONTRACTS, MEAL_RECORDS, CATEGORIES)
-    spread = balance.running_balance(
-        balance.prorated_supply(contracts, meals),
-        balance.monthly_headcount(meals),
-        balance.priced_categories(categories),
-    )
+    sums = stack([balance.prorated_supply(contracts, meals), balance.monthly_headcount(meals)])
+    spread = balance.running_balance(sums, balance.priced_categories(categories))
     return risk_reports.figures(balance.with_risk(spread, thresholds))
 
 
@@ -208,21 +206,8 @@ def incremental_risk_refresh(
     new_contracts, new_meals = run_together(
         spark, partial(_stage_contracts, store, contracts), partial(_stage_meals, store, meals)
     )
-    affected = materialize(
-        new_contracts.rows.select("school_id").union(new_meals.rows.select("school_id")).distinct()
-    )
-    supply = balance.monthly_supply(touched_by(contracts, affected, ["school_id"]))
-    headcount = balance.monthly_headcount(touched_by(meals, affected, ["school_id"]))
-    priced = balance.priced_categories(categories)
-    old = balance.running_balance(supply, headcount, priced)
-    new = balance.running_balance(
-        supply.union(balance.monthly_supply(new_contracts.rows)),
-        headcount.union(balance.monthly_headcount(new_meals.rows)),
-        priced,
-    )
-    changes = materialize(
-        balance.risk_changes(balance.with_risk(old, thresholds), balance.with_risk(new, thresholds))
-    )
+    added = materialize(balance.monthly_sums(new_contracts.rows, new_meals.rows))
+    changes = materialize(balance.risk_changes(contracts, meals, categories, added, thresholds))
     entries = changes.selectExpr(
         *balance.BALANCE_KEY,
         "new_stock AS estimated_stock",

@@ -93,17 +93,12 @@ def _restate_risk(
     categories: Catalog, thresholds: RiskThresholds, store: Store, arrivals: DataFrame
 ) -> None:
     """Rebalance the batch's schools from monthly sums; log from their earliest touched month."""
-    supply = balance.monthly_supply(arrivals.where("delivery_start IS NOT NULL"))
-    headcount = balance.monthly_headcount(arrivals.where("meal_date IS NOT NULL"))
-    added = store.append(MONTHLY_SUMS, stack([supply, headcount]))
+    contracts, meals = arrivals.where("meal_date IS NULL"), arrivals.where("meal_date IS NOT NULL")
+    added = store.append(MONTHLY_SUMS, balance.monthly_sums(contracts, meals))
     touched = added.groupBy("school_id").agg(F.expr("min(log_date) AS since"))
 
     sums = touched_by(store.read(MONTHLY_SUMS), touched, ["school_id"])
-    rebalanced = balance.running_balance(
-        sums.where("category_id IS NOT NULL").drop("actual_meal_cnt"),
-        sums.where("category_id IS NULL").drop("category_id", "supply_cost"),
-        categories,
-    )
+    rebalanced = balance.running_balance(sums, categories)
     entries = balance.log_entries(balance.with_risk(rebalanced, thresholds))
     restated = entries.join(touched, "school_id").where("log_date >= since")
     store.upsert(RISK_LOG, restated.select(*RISK_LOG.columns))

@@ -70,6 +70,8 @@ def test_positions_run_through_all_partitions(spark, count):
 @pytest.mark.parametrize("inline_limit", [100, 4])
 def test_a_catalog_of_any_length_reaches_every_row(spark, inline_limit):
     entries = spark.range(23).selectExpr("id AS entry", "CAST(id / 4 AS decimal(10,2)) AS cost")
-    spread = Catalog(entries, inline_limit).spread(spark.range(5))
+    rows = spark.range(6).selectExpr("id", "if(id = 5, 99, NULL) AS entry")
+    spread = Catalog(entries, inline_limit).spread(rows)
     expected = [(row, entry, entry / 4) for row in range(5) for entry in range(23)]
-    assert sorted(map(tuple, spread.collect())) == expected
+    assert sorted(map(tuple, spread.collect())) == [*expected, (5, 99, None)]
+    assert Catalog(entries.limit(0)).spread(rows).count() == 1
