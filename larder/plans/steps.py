@@ -1,6 +1,7 @@
 """Steps that several jobs share. Each binds operators to the store and logs its row counts."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from larder.schemas import (
     SCHOOLS,
     SUPPLIERS,
 )
+from larder.session import run_together
 from larder.settings import RiskThresholds
 from larder.sources import csv_files
 from larder.sources.reports import Reports
@@ -57,9 +59,13 @@ def school_master(files: DataFrame, reports: Reports) -> DataFrame:
 def store_schools(store: Store, master: DataFrame, reports: Reports) -> Growth:
     """Insert the schools that are new and have a region; report those without one."""
     stored = store.read(SCHOOLS)
-    reports.csv("schools_without_region", master.where("region IS NULL"))
     new = rows_to_insert(master.where("region IS NOT NULL"), stored, SCHOOLS)
-    return Growth(stored, store.append(SCHOOLS, new))
+    inserted, _ = run_together(
+        store.spark,
+        partial(store.append, SCHOOLS, new),
+        partial(reports.csv, "schools_without_region", master.where("region IS NULL")),
+    )
+    return Growth(stored, inserted)
 
 
 def prepare_meals(store: Store, feed: DataFrame, waste_unit: str = "percent") -> DataFrame:
@@ -99,8 +105,8 @@ def store_contracts(store: Store, contracts: DataFrame) -> tuple[Growth, Growth]
 
     In this order, a stop between the two writes leaves no contract without its supplier.
     """
-    suppliers = store_suppliers(store, contracts)
     stored = store.read(CONTRACTS)
+    suppliers = store_suppliers(store, contracts)
     new = loading.new_contracts(contracts, suppliers.after(), stored)
     return suppliers, Growth(stored, store.append(CONTRACTS, new))
 
