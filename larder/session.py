@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from larder.errors import SettingError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_single_machine(spark):
             raise SettingError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="larder-")
     if context.getCheckpointDir() is None:
@@ -58,9 +59,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions with which this session starts a shuffle."""
+    """The number of partitions for a shuffle that Spark must not merge.
+
+    That is the session's setting, or one per core on a single machine where nobody has made one.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = initial or spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if chosen is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -76,6 +83,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in running]
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _set_unless_chosen(spark: SparkSession, setting: str, value: str) -> None:
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, value)
