@@ -5,7 +5,7 @@ import pytest
 from larder.operators.catalog import Catalog
 from larder.operators.keyed import first_per_key, merge_by_key, rows_to_insert, with_new_ids
 from larder.operators.ranking import with_position
-from larder.schemas import Table
+from larder.schemas import MEAL_RECORDS, Table
 from tests.support import frame
 
 ITEMS = Table(
@@ -37,6 +37,16 @@ def test_insert_ignores_stored_keys(stored, batch):
     assert (row.name, row.value) == ("b", 2)
 
 
+@pytest.mark.parametrize("days", [0, 40, 3000])
+def test_insert_finds_stored_rows_on_any_number_of_dates(spark, days):
+    def meals(count, step):
+        return spark.range(0, count, step).selectExpr(
+            "1L AS school_id", "DATE '2000-01-01' + int(id) AS meal_date", "'중식' AS menu_type"
+        )
+
+    assert rows_to_insert(meals(days, 1), meals(5000, 2), MEAL_RECORDS).count() == days // 2
+
+
 def test_upsert_takes_the_last_values_and_keeps_ids(stored, batch):
     a, b, k = merge_by_key(batch, stored, ITEMS, order="line").orderBy("name").collect()
     assert tuple(a) == (2**40, "a", None, None, "updated")
