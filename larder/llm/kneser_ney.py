@@ -2,10 +2,10 @@
 
 Each class backs off from bigrams to words, counted by the contexts that they continue; from words
 to stems; and from stems to one distribution pooled over both classes. At each level a class keeps
-its own discounted count only for *telling* entries, which are significantly more frequent in one
-class. The counts of all others pass down whole. A rare expression is thus smoothed by the shared
+its own discounted count only for *telling* entries, which are significantly more frequent in toxic
+texts. The counts of all others pass down whole. A rare expression is thus smoothed by the shared
 counts and gets nearly the same probability from both models, instead of adding the noise of two
-small samples to their ratio.
+small samples to their ratio. So does a topic or language that the toxic examples happen to lack.
 
 Words are 64-bit hashes whose top bits are the hash of their stem: their first letters. Arrays with
 two columns hold the ordinary class first and the toxic class second.
@@ -31,7 +31,7 @@ from larder.llm.words import (
 BOUNDARY = 0
 
 # An entry is telling if it was seen this often and its counts reject, by this log-likelihood ratio,
-# that neither class uses it over this many times as much as the other.
+# that toxic texts use it at most this many times as much as ordinary ones.
 LEAST_TELLING_COUNT = 3
 _EVIDENCE = 6.0
 _LEAST_RATIO = 3.0
@@ -59,12 +59,20 @@ def tokenize(texts: pa.Array) -> Words:
     )
 
 
-def bigrams(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     """The context and the word of every bigram. One text's end is the next one's start."""
     words = tokens.distinct.to_numpy()[tokens.codes]
     return np.roll(words, 1), words
 
 
+def distinct_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, word and text number. A bigram counts once a text, so no one text makes it telling."""
+    tokens = tokenize(texts)
+    (context, word), owners = _bigrams(tokens), tokens.owners
+    first = ~pd.Index((context * _BIGRAM_MIXER + word) * _BIGRAM_MIXER + owners).duplicated()
+    return context[first], word[first], owners[first]
+
+
 @dataclass(frozen=True)
 class _Table:
     """A row of ``values`` for each of ``keys``, and a last row for all other keys."""
@@ -94,8 +102,8 @@ class ClassModels:
     def estimate(cls, vocabulary: pa.Table, frequent: pa.Table) -> "ClassModels":
         """Fit both models to counts, of which ``frequent`` lists the bigrams that could be telling.
 
-        ``vocabulary`` has, per ``word`` and class c, ``count_c`` and ``contexts_c``. ``frequent``
-        has ``count_c`` per ``context`` and ``word``.
+        ``vocabulary`` has, per ``word`` and class c, its ``count_c`` as a context and the number of
+        ``contexts_c`` that it follows. ``frequent`` has ``count_c`` per ``context`` and ``word``.
         """
         words = vocabulary["word"].to_numpy()
         context, word = frequent["context"].to_numpy(), frequent["word"].to_numpy()
@@ -116,7 +124,7 @@ class ClassModels:
         distinct = tokens.distinct.to_numpy()
         alone = self.seen_words[distinct]
         alone = np.where(alone > 0, alone, self.unseen_words_by_stem[distinct >> _WORD_BITS])
-        context, word = bigrams(tokens)
+        context, word = _bigrams(tokens)
         likelihood = self.backoff[distinct].take(np.roll(tokens.codes, 1), axis=0)
         likelihood *= alone.take(tokens.codes, axis=0)
         likelihood += self.own[context * _BIGRAM_MIXER + word]
@@ -147,12 +155,12 @@ def _word_probabilities(words: np.ndarray, continuations: np.ndarray) -> tuple[_
 
 def _telling_part(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The discounted ``counts`` of the telling entries, and zero for the others."""
-    totals = np.maximum(totals, 1)
-    seen = counts.sum(axis=1, keepdims=True)
-    allowed = seen * _LEAST_RATIO * totals / (_LEAST_RATIO * totals + totals[..., ::-1])
-    evidence = _surprise(counts, allowed) + _surprise(seen - counts, seen - allowed)
-    telling = (counts > allowed) & (evidence >= _EVIDENCE) & (seen >= LEAST_TELLING_COUNT)
-    return np.maximum(counts - _DISCOUNT, 0) * telling.any(axis=1, keepdims=True)
+    ordinary_total, toxic_total = np.maximum(totals, 1).T
+    (ordinary, toxic), seen = counts.T, counts.sum(axis=1)
+    allowed = seen * _LEAST_RATIO * toxic_total / (_LEAST_RATIO * toxic_total + ordinary_total)
+    evidence = _surprise(toxic, allowed) + _surprise(ordinary, seen - allowed)
+    telling = (toxic > allowed) & (evidence >= _EVIDENCE) & (toxic >= LEAST_TELLING_COUNT)
+    return np.maximum(counts - _DISCOUNT, 0) * telling[:, None]
 
 
 def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:

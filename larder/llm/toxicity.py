@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.errors import require_columns
 from larder.functions.sql import exprs
 from larder.llm.documents import keyed_texts, whole_text, with_fields
-from larder.llm.kneser_ney import LEAST_TELLING_COUNT, ClassModels, bigrams, tokenize
+from larder.llm.kneser_ney import LEAST_TELLING_COUNT, ClassModels, distinct_bigrams
 from larder.llm.words import bounded_slices
 from larder.operators.keyed import look_up
 from larder.operators.tally import stack
@@ -131,23 +131,25 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
 def _list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in bounded_slices(batch["text"]):
-            tokens = tokenize(batch["text"][at])
-            marks = batch[at].select(["toxic", "fold"]).take(tokens.owners)
+            context, word, owners = distinct_bigrams(batch["text"][at])
+            marks = batch[at].select(["toxic", "fold"]).take(owners)
             names = ["context", "word", *marks.schema.names]
-            yield pa.record_batch([*bigrams(tokens), *marks.columns], names)
+            yield pa.record_batch([context, word, *marks.columns], names)
 
 
 def _estimate(counts: DataFrame, folds: Sequence[int]) -> ClassModels:
     sums = (" + ".join(f"count_{c}_{fold}" for fold in folds) + f" AS count_{c}" for c in _CLASSES)
     seen = counts.selectExpr("context", "word", *sums).where("count_0 + count_1 > 0")
-    vocabulary = seen.groupBy("word").agg(
-        *exprs(*(f"CAST(sum(count_{c}) AS int) AS count_{c}" for c in _CLASSES)),
-        *exprs(*(f"CAST(count_if(count_{c} > 0) AS int) AS contexts_{c}" for c in _CLASSES)),
-    )
-    frequent = seen.where(f"count_0 + count_1 >= {LEAST_TELLING_COUNT}")
-    return ClassModels.estimate(
-        vocabulary.toArrow().sort_by("word"), frequent.toArrow().sort_by("word")
+    measures = ("count_0", "count_1", "contexts_0", "contexts_1")
+    totals = [F.sum(name).alias(name) for name in measures]
+    ends = seen.selectExpr(
+        f"""stack(2, context, count_0, count_1, 0L, 0L,
+                     word, 0L, 0L, least(count_0, 1), least(count_1, 1))
+            AS (word, {", ".join(measures)})"""
     )
+    vocabulary = ends.groupBy("word").agg(*totals)
+    frequent = seen.where(f"count_1 >= {LEAST_TELLING_COUNT}")
+    return ClassModels.estimate(*(rows.toArrow().sort_by("word") for rows in (vocabulary, frequent)))
 
 
 def _held_out_ratios(sample: DataFrame, counts: DataFrame, fold: int) -> pa.Table:
