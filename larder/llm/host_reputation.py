@@ -107,14 +107,11 @@ def host_reputations(
         spark, *(partial(_prior_strength, nodes, parent) for parent, nodes in families)
     )
 
-    posterior = levels[0].withColumn("bad_rate", F.expr("(bad + 0.5) / (trials + 1)"))
+    posterior = _updated(levels[0].selectExpr("*", "0.5D AS prior", "0D AS prior_variance"), 1.0)
     for (parent, nodes), strength in zip(families, strengths):
-        priors = posterior.selectExpr(parent, "bad_rate AS prior")
-        weight = F.col("trials") + strength
-        posterior = look_up(nodes, priors, [parent]).withColumns(
-            {"weight": weight, "bad_rate": (F.col("bad") + strength * F.col("prior")) / weight}
-        )
-    low = _lower_bound(F.col("bad_rate"), F.col("weight"), settings.confidence)
+        priors = posterior.selectExpr(parent, "bad_rate AS prior", "variance AS prior_variance")
+        posterior = _updated(look_up(nodes, priors, [parent]), strength)
+    low = beta_lower_bound(F.col("bad_rate"), F.col("variance"), settings.confidence)
     labelled = F.col("trials").cast("long").alias("labelled_pages")
     return posterior.select("site", "domain", labelled, "bad_rate", low.alias("bad_rate_low"))
 
@@ -180,11 +177,27 @@ def _prior_strength(nodes: DataFrame, parent: str) -> float:
     return min(max(pages * within / (between - within), _WEAKEST_PRIOR), _STRONGEST_PRIOR)
 
 
-def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """The lower quantile of a beta distribution, in Wilson's approximation, which stays in [0, 1]."""
-    spread = NormalDist().inv_cdf(confidence) ** 2 / (weight + 1)
-    margin = F.sqrt(spread * mean * (1 - mean) + spread * spread / 4)
-    return (mean + spread / 2 - margin) / (1 + spread)
+def _updated(nodes: DataFrame, strength: float) -> DataFrame:
+    """Add the posterior's mean and variance. The latter includes the doubt about the prior mean."""
+    weight, rate = F.col("trials") + strength, F.col("bad_rate")
+    inherited = (strength / weight) ** 2 * F.col("prior_variance")
+    rated = nodes.withColumn("bad_rate", (F.col("bad") + strength * F.col("prior")) / weight)
+    return rated.withColumn("variance", (rate * (1 - rate) + weight * inherited) / (weight + 1))
+
+
+def beta_lower_bound(mean: Column, variance: Column, confidence: float) -> Column:
+    """What a beta variable with these moments exceeds with probability ``confidence``.
+
+    The cube root of its scaled odds is nearly a ratio of normal variables (Paulson, 1942), which
+    makes the quantile the root of a quadratic.
+    """
+    weight = F.try_divide(mean * (1 - mean), variance) - 1
+    a, b = (F.try_divide(F.lit(1 / 9), share * weight) for share in (mean, 1 - mean))
+    z = NormalDist().inv_cdf(confidence)
+    margin = F.when(a < 1, F.greatest((1 - a) ** 2 - z * z * a, F.lit(0.0)))
+    reach = F.greatest((1 - a) * (1 - b) + z * F.sqrt(a * (1 - b) ** 2 + b * margin), F.lit(0.0))
+    bad, good = mean * margin**3, (1 - mean) * reach**3
+    return F.coalesce(F.try_divide(bad, bad + good), F.floor(mean))
 
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
