@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.folders import names_descending, rename
+from larder.sources.folders import rename
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK_BYTES = 1 << 20
@@ -66,6 +66,7 @@ def write_archive_files(archives: DataFrame, folder: str, suffix: str) -> None:
     writer = archives.select(row.cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\0")
     spark = archives.sparkSession
-    for name in names_descending(spark, folder):
-        if name.endswith(".txt"):
-            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+    # An empty first task leaves an empty file, which the reader does not list.
+    written = spark.read.format("binaryFile").load(folder)
+    for (name,) in written.select("_metadata.file_name").collect():
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
