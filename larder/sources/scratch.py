@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,13 +20,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     it plans their joins. The table is removed when the application or the enclosing
     ``scratch_scope`` ends.
     """
+    return _adopt(rows, _write(rows))
+
+
+def distil(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and free the disk that it needed on the way.
+
+    Its own scratch tables are removed. Spark deletes a shuffle's files only when the garbage
+    collector finds the shuffle unused, so a collection is asked for.
+    """
+    with scratch_scope():
+        rows = compute()
+        folder = _write(rows)
+    result = _adopt(rows, folder)
+    del rows
+    gc.collect()
+    getattr(result.sparkSession._jvm, "java.lang.System").gc()
+    return result
+
+
+def _write(rows: DataFrame) -> OwnFolder:
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/larder/scratch")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
+    return folder
+
+
+def _adopt(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
