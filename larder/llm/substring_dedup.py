@@ -5,6 +5,7 @@ be quadratic, so the reference is sharded by content instead:
 
 1. Documents are cut into passages whose windows share an anchor (``larder.llm.anchors``). Equal
    windows have equal anchors, so a passage concerns one shard, and none if its anchor occurs once.
+   Anchors that are neighbours in a document share a shard, so that their passages join up again.
 2. The first copy of each distinct passage goes into the suffix automaton of its shard.
 3. Every passage is streamed through that automaton for its matching statistics, and the maximal
    matches of at least the threshold are cut from the documents.
@@ -18,6 +19,7 @@ import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,15 @@ from larder.llm.suffix_automaton import SuffixAutomaton
 from larder.llm.words import bounded_slices
 from larder.operators.keyed import look_up
 from larder.session import shuffle_width
-from larder.sources.scratch import materialize
+from larder.sources.scratch import distil, materialize
 
 _DOC = "doc struct<id: long, variant: long>"
 _SPANS = f"{_DOC}, start long, stop long"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
+_SECTION_WORDS = 128
+_LONGEST_PLACE = 1024
+_FREQUENT_USES = 128
 _MOST_BROADCAST_SHARDS = 1024
 _ANCHOR_SLICE_BYTES = 2 << 20
 
@@ -48,7 +53,7 @@ class RepeatSettings:
     """Runs of ``min_words`` or more are removed. The other settings change only the cost.
 
     Longer anchors repeat less often by chance, but give more passages. A shard holds about
-    ``shard_bytes`` of reference text, and is asked about ``lane_passages`` passages at a time.
+    ``shard_bytes`` of reference text, and a task streams about ``lane_bytes`` through it.
     Automata are broadcast for at most ``broadcast_bytes`` of reference text; they have at most two
     states and three transitions a word.
     """
@@ -56,11 +61,11 @@ class RepeatSettings:
     min_words: int = 20
     anchor_words: int = 7
     shard_bytes: int = 256 << 10
-    lane_passages: int = 20_000
+    lane_bytes: int = 4 << 20
     broadcast_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if min(self.min_words, self.anchor_words, self.shard_bytes, self.lane_passages) < 1:
+        if min(self.min_words, self.anchor_words, self.shard_bytes, self.lane_bytes) < 1:
             raise SettingError("the lengths and sizes for removing repeats must be positive")
 
 
@@ -73,10 +78,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     the layout stays, and a null text becomes empty. Spans count words from 0 and exclude ``stop``.
     """
     texts = keyed_texts(docs)
-    passages = materialize(_passages(texts, materialize(_shared_places(texts, settings)), settings))
-    spans = _repeated_spans(passages, settings).groupBy("doc")
-    found = spans.agg(F.expr("sort_array(collect_set(struct(start, stop))) AS removed_spans"))
-    marked = with_results(docs, materialize(found))
+    places = distil(partial(_shared_places, texts, settings))
+    passages = distil(partial(_passages, texts, places, settings))
+    marked = with_results(docs, distil(partial(_repeated_spans, passages, settings)))
     cut = F.arrow_udf(
         _cut_spans,
         "text binary, n_words long, n_removed long,"
@@ -89,8 +93,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 def _shared_places(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Per ``doc``, the ``places`` of the passages whose anchor occurs again.
 
-    An anchor that shows all 64 flavours has hundreds of different passages, as a stock phrase has,
-    and could overfill a shard. Its passages are split into single windows without an anchor.
+    Each anchor has one ``home``, which decides its shard: a section of one of the documents that
+    hold it. So that no shard overfills, a frequent anchor is its own home. One that shows all 64
+    flavours has hundreds of different passages, as a stock phrase has; these are split into single
+    windows without a home.
     """
     window, anchor_words = settings.min_words, min(settings.anchor_words, settings.min_words)
 
@@ -101,58 +107,73 @@ def _shared_places(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     schema = f"{_DOC}, start int, windows int, anchor long, flavour int"
     anchored = materialize(texts.mapInArrow(cut, schema))
-    uses = anchored.groupBy("anchor").agg(
-        *exprs("count(*) AS uses", "bit_or(shiftleft(1L, flavour)) = -1 AS is_crowded")
+    section = f"shiftleft(xxhash64(doc), 24) + start DIV {_SECTION_WORDS}"
+    home = f"""CASE WHEN bit_or(shiftleft(1L, flavour)) = -1 THEN NULL
+                    WHEN count(*) > {_FREQUENT_USES} THEN anchor ELSE min({section}) END"""
+    uses = anchored.groupBy("anchor").agg(*exprs("count(*) AS uses", f"{home} AS home"))
+    placed = look_up(anchored, uses.where("uses > 1"), ["anchor"]).selectExpr(
+        "doc",
+        "explode(sequence(start, start + if(home IS NULL, windows - 1, 0))) AS start",
+        "if(home IS NULL, 1, windows) AS windows",
+        "home",
     )
-    shared = look_up(anchored, uses.where("uses > 1"), ["anchor"])
-    place = "named_struct('start', {}, 'windows', {}, 'anchor', {})".format
-    singly = place("at", 1, "CAST(NULL AS long)")
-    places = f"""if(is_crowded, transform(sequence(start, start + windows - 1), at -> {singly}),
-                    array({place("start", "windows", "anchor")}))"""
-    listed = shared.selectExpr("doc", f"explode({places}) AS place")
-    return listed.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    places = "sort_array(collect_set(struct(start, start + windows AS stop, home))) AS places"
+    return _join_neighbours(placed.groupBy("doc").agg(F.expr(places)))
+
+
+def _join_neighbours(docs: DataFrame) -> DataFrame:
+    """Make one place of adjacent ``places`` that have the same home, up to a bounded length."""
+
+    def goes_on(earlier: str, later: str) -> str:
+        return f"""({earlier}.stop = {later}.start AND {earlier}.home = {later}.home
+            AND {earlier}.start DIV {_LONGEST_PLACE} = {later}.start DIV {_LONGEST_PLACE})"""
+
+    heads = f"filter(places, (place, i) -> {goes_on('get(places, i - 1)', 'place')} IS NOT TRUE)"
+    tails = f"filter(places, (place, i) -> {goes_on('place', 'get(places, i + 1)')} IS NOT TRUE)"
+    joined = "named_struct('start', head.start, 'stop', tail.stop, 'home', head.home)"
+    return docs.selectExpr("doc", f"zip_with({heads}, {tails}, (head, tail) -> {joined}) AS places")
 
 
 def _passages(texts: DataFrame, places: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The words at ``places``. A window without an anchor is routed by its own hash."""
+    """The words of the windows at ``places``. One without a home is routed by its own hash."""
     words = F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
     placed = texts.join(places, "doc").select("doc", "places", words)
-    passage = f"array_join(slice(words, start + 1, windows + {settings.min_words - 1}), ' ')"
+    passage = f"array_join(slice(words, start + 1, stop - start + {settings.min_words - 1}), ' ')"
     return (
         placed.selectExpr("doc", "words", "inline(places)")
-        .selectExpr("doc", "start", "anchor", f"{passage} AS passage")
-        .withColumn("anchor", F.expr("coalesce(anchor, xxhash64(passage))"))
+        .selectExpr("doc", "start", "home", f"{passage} AS passage")
+        .withColumn("home", F.expr("coalesce(home, xxhash64(passage))"))
     )
 
 
 def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The maximal matches of all passages in the reference, as doc, start and stop."""
+    """Per ``doc``, the maximal matches of its passages in the reference: ``removed_spans``."""
     earliest = F.min(F.struct(id_order().alias("order"), "start")).alias("earliest")
-    firsts = passages.groupBy("anchor", "passage").agg(earliest)
+    firsts = passages.groupBy("home", "passage").agg(earliest)
     reference = materialize(
         firsts.selectExpr(
             "earliest.order.key AS doc",
             "earliest.start",
-            "anchor",
+            "home",
             "passage",
             "octet_length(passage) AS bytes",
         )
     )
     (total,) = reference.agg(F.sum("bytes")).first()
-    shard = F.expr(f"pmod(xxhash64(anchor), {math.ceil((total or 1) / settings.shard_bytes)})")
-    reference = reference.withColumn("shard", shard).drop("anchor")
-    passages = passages.withColumn("shard", shard).drop("anchor")
+    shard = F.expr(f"pmod(xxhash64(home), {math.ceil((total or 1) / settings.shard_bytes)})")
+    reference = reference.withColumn("shard", shard).drop("home")
+    passages = passages.withColumn("shard", shard).drop("home")
 
     sizes = reference.groupBy("shard").agg(F.sum("bytes").alias("bytes"))
-    demands = passages.groupBy("shard").agg(F.count("*").alias("demand"))
+    demands = passages.groupBy("shard").agg(F.sum(F.octet_length("passage")).alias("demand"))
     shards = materialize(sizes.join(demands, "shard"))
     is_broadcast = F.col("shard").isin(_busiest(shards, settings.broadcast_bytes))
     in_place = _match_by_broadcast(
         reference.where(is_broadcast), passages.where(is_broadcast), settings
     )
-    return in_place.union(
-        _match_by_shuffle(reference, passages, shards.where(~is_broadcast), settings)
-    )
+    moved = _match_by_shuffle(reference, passages, shards.where(~is_broadcast), settings)
+    spans = F.expr("sort_array(collect_set(struct(start, stop))) AS removed_spans")
+    return in_place.union(moved).groupBy("doc").agg(spans)
 
 
 def _busiest(shards: DataFrame, room: int) -> list[int]:
@@ -201,7 +222,7 @@ def _match_by_shuffle(
         return pa.table(automaton.repeated_spans(_one_batch(asking), settings.min_words))
 
     def by_lane(rows: DataFrame, lane: str):
-        lanes = shards.selectExpr("shard", f"ceil(demand / {settings.lane_passages}) AS lanes")
+        lanes = shards.selectExpr("shard", f"ceil(demand / {settings.lane_bytes}) AS lanes")
         dealt = rows.join(lanes, "shard").selectExpr(
             "shard", f"{lane} AS lane", "doc", "start", "passage"
         )
