@@ -22,8 +22,8 @@ class ArchiveStream:
         self.is_corrupt = False
 
     def line(self) -> bytes:
-        """The next line with its line end, or nothing at the end. A huge line comes in chunks."""
-        return self._guarded(self._stream.readline, _CHUNK_BYTES)
+        """The next line with its line end, or nothing at the end."""
+        return self._guarded(self._stream.readline, -1)
 
     def take(self, length: int) -> bytes:
         """The next ``length`` bytes, or as many as there are. A false length allocates nothing."""
