@@ -1,14 +1,12 @@
 """Learning food categories from the titles of stored contracts."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import require_rows
 from larder.functions.labels import keyword_bits
+from larder.functions.sql import exprs
+from larder.operators.keyed import look_up
 from larder.sources.scratch import materialize
 
 _SMOOTHING = 0.01
@@ -16,40 +14,31 @@ _SMOOTHING = 0.01
 # A word is a run of letters. One that follows a digit is a unit, such as a year or month, and one
 # that ends in 학교 is the buyer's name. Neither says anything about the goods.
 _WORD = r"(?<![\p{L}0-9])\p{L}++(?<!학교)"
-_WORDS = (
-    f"sort_array(array_distinct(regexp_extract_all(lower(raw_contract_name), r'{_WORD}', 0)))"
-)
+_WORDS = f"""sort_array(array_distinct(
+    regexp_extract_all(lower(coalesce(raw_contract_name, '')), r'{_WORD}', 0)))"""
 
 
 def suggest_categories(cleaned: DataFrame, stored: DataFrame, categories: DataFrame) -> DataFrame:
-    """A category for each cleaned contract whose title has words, but none of the keywords.
+    """A row for each cleaned contract whose title has none of the keywords.
 
-    A naive Bayes classifier learns from the words of the ``stored`` titles. Titles with the same
-    words are counted beforehand, so that it sees each wording once, with a weight. Words that
-    it has not seen count for nothing.
+    A naive Bayes classifier learns from the words of the ``stored`` titles. Its counts are a table,
+    so it keeps every word, and it judges each wording once. Words that it has not seen count for
+    nothing; for a title without a known word, the suggestion and its confidence are null.
     """
-    wordings = materialize(
-        _with_words(stored.join(categories, "category_id", "left_semi"))
+    examples = materialize(
+        with_words(stored.join(categories, "category_id", "left_semi"))
+        .where("size(words) > 0")
         .groupBy("words", "category_id")
-        .agg(F.expr("double(count(*)) AS titles"))
+        .agg(F.expr("count(*) AS titles"))
     )
-    require_rows(wordings, "no stored contract has a title to learn from")
-    labels, counting, classifier = (
-        Pipeline(
-            stages=[
-                StringIndexer(inputCol="category_id", outputCol="label"),
-                CountVectorizer(inputCol="words", outputCol="features"),
-                NaiveBayes(weightCol="titles", smoothing=_SMOOTHING),
-            ]
+    require_rows(examples, "no stored contract has a title to learn from")
+    undecided = materialize(
+        with_words(cleaned.where(keyword_bits("raw_contract_name") == 0)).select(
+            "line_no", "raw_contract_name", "category", "words"
         )
-        .fit(wordings)
-        .stages
     )
-    to_id = IndexToString(inputCol="prediction", outputCol="id", labels=labels.labelsArray[0])
-    undecided = _with_words(cleaned.where(keyword_bits("raw_contract_name") == 0))
-    classified = to_id.transform(classifier.transform(counting.transform(undecided)))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    suggestions = classified.select("*", F.expr("bigint(id) AS category_id"), confidence)
+    verdicts = _classify(undecided.select("words").distinct(), examples)
+    suggestions = look_up(undecided, verdicts, ["words"], "left")
     return suggestions.join(categories, "category_id", "left").selectExpr(
         "line_no",
         "raw_contract_name",
@@ -61,6 +50,28 @@ def suggest_categories(cleaned: DataFrame, stored: DataFrame, categories: DataFr
     )
 
 
-def _with_words(contracts: DataFrame) -> DataFrame:
-    worded = contracts.where(f"raw_contract_name RLIKE r'{_WORD}'")
-    return worded.selectExpr("*", f"{_WORDS} AS words")
+def with_words(contracts: DataFrame) -> DataFrame:
+    """``contracts`` with their title's wording: its distinct ``words``, sorted."""
+    return contracts.selectExpr("*", f"{_WORDS} AS words")
+
+
+def _classify(wordings: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each wording's likeliest category, and its posterior among those that use its words."""
+    uses = examples.selectExpr("explode(words) AS word", "category_id", "titles")
+    counts = materialize(uses.groupBy("word", "category_id").agg(F.expr("sum(titles) AS uses")))
+    vocabulary_size = counts.select("word").distinct().count()
+    all_uses = f"sum(titles * size(words)) + {_SMOOTHING * vocabulary_size}D"
+    totals = examples.groupBy("category_id").agg(
+        *exprs("ln(sum(titles)) AS prior", f"ln({_SMOOTHING}D / ({all_uses})) AS per_unused_word")
+    )
+    evidence = look_up(wordings.selectExpr("words", "explode(words) AS word"), counts, ["word"])
+    known = evidence.groupBy("words").agg(F.expr("count(DISTINCT word) AS known_words"))
+    gains = evidence.groupBy("words", "category_id").agg(
+        F.expr(f"sum(log1p(uses / {_SMOOTHING}D)) AS gain")
+    )
+    scored = gains.join(known, "words").join(totals, "category_id")
+    score = "prior + known_words * per_unused_word + gain"
+    odds = scored.selectExpr("*", f"exp({score} - max({score}) OVER (PARTITION BY words)) AS odds")
+    return odds.groupBy("words").agg(
+        *exprs("min(if(odds = 1, category_id, NULL)) AS category_id", "1 / sum(odds) AS confidence")
+    )

@@ -192,6 +192,18 @@ def test_the_forest_learns_what_no_line_can(spark):
     assert held_out.selectExpr("avg(abs(guess - y))").first()[0] < 1
 
 
+def test_the_forest_is_one_fit_on_every_row_and_the_eight_features(spark):
+    rows = spark.range(3000).selectExpr(
+        "id", *(f"if(id = 7, 2e9, id % 3) AS {name}" for name in FEATURES), "double(id % 3) AS y"
+    )
+    forest = fit_forest(rows, FEATURES, "y", ForecastSettings()).forest
+    assert (forest.getNumTrees, forest.numFeatures, forest.getSeed()) == (100, 8, 42)
+    assert (forest.getMaxDepth(), forest.getFeatureSubsetStrategy()) == (10, "all")
+    # Each tree's bootstrap draws single rows, however many of them are alike.
+    drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in forest.trees]
+    assert np.mean(drawn) == pytest.approx(3000, rel=0.01) and np.std(drawn) < 100
+
+
 def test_one_mistyped_row_does_not_spoil_the_forest(spark):
     rows = spark.range(150_000).selectExpr(
         "if(id = 77, 2e9, 100 + pmod(hash(id), 900)) AS x",
@@ -248,20 +260,37 @@ def test_risk_features_do_not_see_later_months(spark, awkward_dir):
     assert_same_rows(altered, same)
 
 
-def test_categories_are_suggested_well_for_held_out_titles(spark, larger_sample_dir):
+def as_cleaned(contracts):
+    return contracts.selectExpr("contract_id AS line_no", "raw_contract_name", "'가공식품' AS category")
+
+
+def test_categories_are_suggested_well_for_unseen_wordings(spark, larger_sample_dir):
     stored, categories = Store(spark, larger_sample_dir).read_all(CONTRACTS, CATEGORIES)
-    held_out = stored.where("contract_id % 4 = 0").selectExpr(
-        "contract_id AS line_no", "raw_contract_name", "'가공식품' AS category"
-    )
-    suggestions = title_model.suggest_categories(
-        held_out, stored.where("contract_id % 4 != 0"), categories
-    ).collect()
+    worded, suggestions = title_model.with_words(stored), []
+    for fold in range(4):
+        held_out, seen = (
+            worded.where(f"pmod(hash(words), 4) {side} {fold}").drop("words")
+            for side in ("=", "!=")
+        )
+        found = title_model.suggest_categories(as_cleaned(held_out), seen, categories)
+        suggestions += found.collect()
     truth = dict(stored.select("contract_id", "category_id").collect())
-    assert np.mean([row.suggested_category_id == truth[row.line_no] for row in suggestions]) > 0.95
-    assert any(row.differs_from_default for row in suggestions)
+    made = [row for row in suggestions if row.suggested_category_id is not None]
+    assert len(made) > 0.75 * len(suggestions) and any(row.differs_from_default for row in made)
+    assert np.mean([row.suggested_category_id == truth[row.line_no] for row in made]) > 0.95
+
+
+def test_every_title_without_a_keyword_gets_a_row_but_none_a_guess(spark, awkward_dir):
+    stored, categories = Store(spark, awkward_dir).read_all(CONTRACTS, CATEGORIES)
+    titles = list(enumerate(["zzzz qqqq", "2025-03", None, "양념 zzzz", "우유"]))
+    contracts = spark.createDataFrame(titles, "contract_id long, raw_contract_name string")
+    rows = title_model.suggest_categories(as_cleaned(contracts), stored, categories).collect()
+    guessed = {row.line_no: (bool(row.suggested_category), bool(row.confidence)) for row in rows}
+    assert guessed == {0: (False, False), 1: (False, False), 2: (False, False), 3: (True, True)}
 
 
 def test_only_titles_without_a_keyword_get_a_suggestion(spark, awkward_dir):
-    suggestions = quality.suggest_contract_categories(spark, awkward_dir).collect()
-    assert suggestions and all("양념" in row.raw_contract_name for row in suggestions)
-    assert all(0 < row.confidence <= 1 and row.suggested_category for row in suggestions)
+    suggestions = quality.suggest_contract_categories(spark, awkward_dir)
+    made = suggestions.where("suggested_category_id IS NOT NULL").collect()
+    assert made and all("양념" in row.raw_contract_name for row in made)
+    assert all(0 < row.confidence <= 1 and row.suggested_category for row in made)
