@@ -8,12 +8,12 @@ from contextlib import suppress
 from threading import Thread
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, Observation
-
-from larder.functions.sql import exprs
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# How long to wait for the event that carries the counts before counting afresh.
 _PATIENCE_SECONDS = 30
 
 
@@ -26,13 +26,14 @@ class RowMeter:
             meals = materialize(clean_meals(meter.count(feed, "lines read")))
 
     The counts are for people. A stage that is rerun after the loss of an executor may count its
-    rows twice, so no result is ever derived from them.
+    rows twice, so no result is ever derived from them. No count is ever left out: where Spark
+    reports none, because it pruned the branch or lost the event, the rows are counted afresh.
     """
 
     def __init__(self, subject: str) -> None:
         self.subject = subject
         self.counts: dict[str, int] = {}
-        self._observations: list[Observation] = []
+        self._points: list[tuple[Observation, DataFrame, dict[str, Column]]] = []
         self._losses: set[str] = set()
 
     def count(
@@ -45,9 +46,11 @@ class RowMeter:
     def count_where(self, rows: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
         """Count the rows that satisfy each of ``predicates`` (label to SQL predicate)."""
         observation = Observation()
-        self._observations.append(observation)
-        counters = (f"count_if({test}) AS `{label}`" for label, test in predicates.items())
-        return rows.observe(observation, *exprs(*counters))
+        counters = {
+            label: F.expr(f"count_if({sql}) AS `{label}`") for label, sql in predicates.items()
+        }
+        self._points.append((observation, rows, counters))
+        return rows.observe(observation, *counters.values())
 
     def __enter__(self) -> RowMeter:
         return self
@@ -55,16 +58,19 @@ class RowMeter:
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is not None:
             return
-        # Counts come by an event that Spark may drop under load; a log line is not worth a hang.
-        reader = Thread(target=self._read_counts, daemon=True)
+        observed: dict[str, int] = {}
+        reader = Thread(target=self._read_observations, args=[observed], daemon=True)
         reader.start()
         reader.join(_PATIENCE_SECONDS)
-        for label, count in list(self.counts.items()):
+        for _, rows, counters in self._points:
+            is_known = all(label in observed for label in counters)
+            counts = observed if is_known else rows.agg(*counters.values()).first()
+            self.counts.update({label: counts[label] for label in counters})
+        for label, count in self.counts.items():
             level = logging.WARNING if count and label in self._losses else logging.INFO
             log.log(level, "%s: %s %s", self.subject, f"{count:,}", label)
 
-    def _read_counts(self) -> None:
-        for observation in self._observations:
-            # A branch that Spark prunes because its result is empty has no counts.
+    def _read_observations(self, observed: dict[str, int]) -> None:
+        for observation, _, _ in self._points:
             with suppress(Py4JError):
-                self.counts.update(observation.get)
+                observed.update(observation.get)
