@@ -13,7 +13,7 @@ from larder.schemas import Table
 from larder.session import shuffle_width
 
 _ID_LANES_PER_PARTITION = 8
-_LONGEST_DATE_LIST = 1000
+_LONGEST_LIST = 1000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -70,11 +70,22 @@ def distinct_dates(rows: DataFrame, expression: str) -> list[date]:
 def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows that may share a date with the batch, by a filter that reaches the scan."""
     dates = [f"DATE '{day}'" for day in distinct_dates(batch, column)] or ["NULL"]
-    if len(dates) > _LONGEST_DATE_LIST:
+    if len(dates) > _LONGEST_LIST:
         return stored.where(f"{column} >= {dates[0]} AND {column} <= {dates[-1]}")
     return stored.where(f"{column} IN ({', '.join(dates)})")
 
 
+def with_ids_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows that may share an id with the batch, by a filter that reaches the scan.
+
+    Few ids are listed, and many are given as their range.
+    """
+    ids = [value for (value,) in batch.select(column).distinct().head(_LONGEST_LIST + 1)]
+    if len(ids) > _LONGEST_LIST:
+        return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+    return stored.where(f"{column} IN ({', '.join(map(str, ids)) or 'NULL'})")
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored rows that agree in ``columns`` with a row of ``batch``, which has no two alike.
 
@@ -95,21 +106,19 @@ def with_presence(rows: DataFrame, stored: DataFrame, key: Sequence[str], flag:
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Give the rows that have no id distinct ones above the highest in ``stored``.
+    """Give the rows distinct ids above the highest in ``stored``.
 
     Rows are hashed by key into lanes, and of N lanes the k-th hands out the ids k, k + N, k + 2N
     and so on. So no task numbers everything, few ids are skipped, and a task that is run again
-    gives the same rows the same ids. The rows to be numbered must differ in the table's key.
+    gives the same rows the same ids. The rows must differ in the table's key.
     """
     id_column, key = table.id_column, ", ".join(table.key)
-    if id_column not in rows.columns:
-        rows = rows.withColumn(id_column, F.expr("CAST(NULL AS bigint)"))
     lanes = shuffle_width(rows.sparkSession) * _ID_LANES_PER_PARTITION
     lane = f"pmod(xxhash64({key}), {lanes})"
-    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {id_column} NULLS FIRST, {key})"
+    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {key})"
     highest = stored.selectExpr(f"coalesce(max({id_column}), 0L)").scalar()
     new_id = highest + F.expr(f"({turn} - 1L) * {lanes} + {lane} + 1")
-    return rows.withColumn(id_column, F.coalesce(id_column, new_id))
+    return rows.withColumn(id_column, new_id)
 
 
 def matches_of(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -136,6 +145,9 @@ def merge_by_key(
     An ``'updated'`` row takes all its values from the batch, nulls too, but keeps its id and
     ``created_at``. An ``'inserted'`` row gets a new id. The other rows are ``'kept'``, or left out
     without ``keep_untouched``. If the batch may repeat a key, the highest ``order`` wins.
+
+    Only the inserted rows are numbered. The stored ones pass a single join, in which Spark can
+    split a key that they repeat.
     """
     lasting = (table.id_column, *table.key, "created_at")
     values = [name for name in table.columns if name not in lasting]
@@ -143,16 +155,15 @@ def merge_by_key(
     if order is not None:
         batch = last_per_key(batch, table.key, order)
     incoming = batch.selectExpr(*table.key, f"struct({', '.join(values)}) AS incoming")
-    if keep_untouched:
-        paired = incoming.join(stored, list(table.key), "full")
-    else:
-        paired = incoming.join(matches_of(batch, stored, table), list(table.key), "left")
-    merged = paired.selectExpr(
+    concerned = stored if keep_untouched else matches_of(batch, stored, table)
+    old = look_up(concerned, incoming, table.key, "left").selectExpr(
         table.id_column,
         *table.key,
         *(f"if(incoming IS NULL, {name}, incoming.{name}) AS {name}" for name in values),
-        f"if({table.id_column} IS NULL, current_timestamp(), created_at) AS created_at",
-        f"""CASE WHEN {table.id_column} IS NULL THEN 'inserted'
-                 WHEN incoming IS NULL THEN 'kept' ELSE 'updated' END AS action""",
+        "created_at",
+        "if(incoming IS NULL, 'kept', 'updated') AS action",
+    )
+    new = without_keys_of(incoming, concerned, table.key).selectExpr(
+        *table.key, "incoming.*", "current_timestamp() AS created_at", "'inserted' AS action"
     )
-    return with_new_ids(merged, stored, table)
+    return old.unionByName(with_new_ids(new, stored, table))

@@ -19,6 +19,9 @@ class Table:
         id_column: the surrogate id, if the table has one.
         key: the business key, on which loads recognise a row that is stored already.
         dated_by: the date in the key, by which the rows are clustered and loads skip files.
+        clustered_by: another column to cluster by, where readers ask for that one.
+        additive: columns that add up over the rows that agree in all others.
+        is_stream_state: whether a stream revises the table batch by batch, and so compacts it.
         defaults: SQL expression by column, for columns that a writer may leave out.
         optional: columns that an input may lack; they read as null.
         checks: SQL predicate by column that every row should satisfy.
@@ -30,6 +33,9 @@ class Table:
     id_column: str | None = None
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    clustered_by: str | None = None
+    additive: tuple[str, ...] = ()
+    is_stream_state: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)

@@ -5,13 +5,16 @@ goes to a new folder under ``<work_dir>/tables/<table>/`` and counts once an emp
 name exists in ``_committed`` beside it. So a load writes only its own rows, a write that fails is
 never seen, and a DataFrame that was read earlier keeps its meaning. A table must have one writer
 at a time.
+
+Every write gives each of its files one range of the table's date or clustering column. A reader
+that filters on that column skips the other files by their Parquet statistics.
 """
 
 from __future__ import annotations
 
 import copy
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -86,7 +89,15 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has first contents or has been written."""
-        return any(self._history(table)) or folders.exists(self.spark, self._origin(table))
+        return self.is_written(table) or self.has_first_contents(table)
+
+    def is_written(self, table: Table) -> bool:
+        """Whether a job has written the table in ``work_dir``."""
+        return any(self._history(table))
+
+    def has_first_contents(self, table: Table) -> bool:
+        """Whether ``data_dir`` holds the table."""
+        return folders.exists(self.spark, self._origin(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. Stops if a declared column is absent."""
@@ -94,7 +105,7 @@ class Store:
         base = None
         if snapshot:
             base = self._rows_of([snapshot])
-        elif not changes or folders.exists(self.spark, self._origin(table)):
+        elif not changes or self.has_first_contents(table):
             base = self.read_first_contents(table)
         if not changes:
             return base
@@ -155,12 +166,15 @@ class Store:
         """Add ``rows``, in place of stored rows of the same identity. Returns them as written."""
         return self.publish(self.stage(table, rows, UPSERT))
 
-    def stage(self, table: Table, rows: DataFrame, mode: str) -> Staged:
+    def stage(
+        self, table: Table, rows: DataFrame, mode: str, counts: Mapping[str, str] | None = None
+    ) -> Staged:
         """Write ``rows`` in the declared types, without making them part of the table yet.
 
         Columns that the table does not declare, such as the line that a row came from, are kept
         in the files and in the returned rows; ``read`` leaves them out. Rows that come without
-        the table's id column are given new ids.
+        the table's id column are given new ids. The number of rows is logged, and that of those
+        that satisfy each of ``counts`` (label to SQL predicate).
         """
         if table.id_column and table.id_column not in rows.columns:
             rows = with_new_ids(rows, self._with_highest_id(table), table)
@@ -171,7 +185,9 @@ class Store:
         else:
             label = "rows inserted" if mode == APPEND else "rows written"
             with RowMeter(table.name) as meter:
-                meter.count(rows, label).write.parquet(self._path(commit))
+                counters = {label: "true", **(counts or {})}
+                counted = meter.count_where(_clustered(table, rows), counters)
+                counted.write.parquet(self._path(commit))
         return Staged(commit, self.spark.read.schema(rows.schema).parquet(self._path(commit)))
 
     def publish(self, staged: Staged) -> DataFrame:
@@ -196,11 +212,14 @@ class Store:
         return view
 
     def compact(self, table: Table, min_changes: int = 1) -> bool:
-        """Rewrite the table as one folder, in date order, after ``min_changes`` writes."""
+        """Rewrite the table as one folder, after ``min_changes`` writes."""
         if len(self._live_commits(table)[1]) < min_changes:
             return False
         rows = self.read(table)
-        self.replace(table, rows.orderBy(table.dated_by, *table.key) if table.dated_by else rows)
+        if table.additive:
+            others = [name for name in table.columns if name not in table.additive]
+            rows = rows.groupBy(others).agg(*(F.sum(name).alias(name) for name in table.additive))
+        self.replace(table, rows)
         return True
 
     def _origin(self, table: Table) -> str:
@@ -271,6 +290,14 @@ def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` in ranges of the clustering column. The identity splits a value that is hot."""
+    column = table.clustered_by or table.dated_by
+    if column is None:
+        return rows
+    return rows.repartitionByRange(column, *table.identity).sortWithinPartitions(column)
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     without_default = (name for name in table.columns if name not in table.defaults)
     require_columns(rows, without_default, table.name)
