@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from larder.functions.labels import risk_status
 from larder.functions.sql import exprs
 from larder.operators.balance import BALANCE_KEY, SERIES
-from larder.operators.keyed import last_per_key, look_up
+from larder.operators.keyed import last_per_key, look_up, touched_by
+from larder.operators.ranking import with_position
+from larder.sources.scratch import materialize
 from larder.vocabulary import AT_RISK, CAUTION
 
 _LEVEL = "int(stockout_risk_level) AS stockout_risk_level"
@@ -52,35 +54,64 @@ def latest_level_counts(log: DataFrame) -> DataFrame:
 
 
 def escalations(log: DataFrame) -> DataFrame:
-    """The entries whose level is above that of the entry before, and when it next fell below.
+    """The entries whose level is above that of the one before, and the next date with a lower.
 
-    Walking a series backwards, one running minimum per level in use keeps the nearest date below
+    Entries follow each other by date, then by id. The windows run over one summary per series and
+    date. Walking those backwards, one running minimum per level in use keeps the nearest date below
     that level. Levels are single bytes, so there are at most 256 of them.
     """
-    levels = [level for (level,) in log.selectExpr(_LEVEL).distinct().collect()] or [AT_RISK]
-    series = "PARTITION BY school_id, category_id"
-    forwards = f"{series} ORDER BY log_date, log_id"
-    backwards = f"{series} ORDER BY log_date DESC, log_id DESC ROWS UNBOUNDED PRECEDING"
-    moves = log.selectExpr(
-        "log_id",
+    entries = log.selectExpr(
+        "log_id", *BALANCE_KEY, "int(stockout_risk_level) AS level", "estimated_stock AS stock"
+    )
+    levels = [level for (level,) in entries.select("level").distinct().collect()] or [AT_RISK]
+    days = materialize(
+        entries.groupBy(*BALANCE_KEY).agg(
+            *exprs(
+                "count(*) AS entries",
+                "min(level) AS lowest",
+                *(f"min_by({name}, log_id) AS {name}" for name in ("level", "stock")),
+                *(f"max_by({name}, log_id) AS last_{name}" for name in ("level", "stock")),
+            )
+        )
+    )
+    backwards = "PARTITION BY school_id, category_id ORDER BY log_date DESC"
+    later = f"OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    next_below = ", ".join(f"{n}, min(if(lowest < {n}, log_date, NULL)) {later}" for n in levels)
+    moves = days.selectExpr(
         *BALANCE_KEY,
-        "int(stockout_risk_level) AS level",
-        f"lag(log_date) OVER ({forwards}) AS previous_date",
-        f"int(lag(stockout_risk_level) OVER ({forwards})) AS previous_level",
-        f"estimated_stock - lag(estimated_stock) OVER ({forwards}) AS stock_change",
-    ).where("level != previous_level")
-    next_below = " ".join(
-        f"WHEN {level} THEN min(if(level < {level}, log_date, NULL)) OVER ({backwards})"
-        for level in levels
+        "level",
+        "stock",
+        f"lead(log_date) OVER ({backwards}) AS previous_date",
+        f"lead(last_level) OVER ({backwards}) AS previous_level",
+        f"lead(last_stock) OVER ({backwards}) AS previous_stock",
+        f"map({next_below}) AS next_below",
     )
-    return moves.selectExpr(
+    crowded = days.where("entries > 1")
+    if not crowded.isEmpty():
+        same_day = _moves_within_days(touched_by(entries, crowded, BALANCE_KEY))
+        outlooks = moves.select(*BALANCE_KEY, "next_below")
+        moves = moves.unionByName(look_up(same_day, outlooks, BALANCE_KEY))
+    return moves.where("level > previous_level").selectExpr(
         *BALANCE_KEY,
         "level AS stockout_risk_level",
         "previous_date",
         "previous_level",
-        "CAST(stock_change AS decimal(38,2)) AS stock_change",
-        f"CASE level {next_below} END AS eased_date",
-    ).where("stockout_risk_level > previous_level")
+        "CAST(stock - previous_stock AS decimal(38,2)) AS stock_change",
+        "next_below[level] AS eased_date",
+    )
+
+
+def _moves_within_days(entries: DataFrame) -> DataFrame:
+    """Each entry beside the one before it on its date: its neighbour in a distributed sort."""
+    numbered = with_position(entries, *BALANCE_KEY, "log_id")
+    earlier = numbered.selectExpr(
+        *BALANCE_KEY,
+        "position + 1 AS position",
+        "log_date AS previous_date",
+        "level AS previous_level",
+        "stock AS previous_stock",
+    )
+    return numbered.join(earlier, [*BALANCE_KEY, "position"]).drop("position", "log_id")
 
 
 def exposed_suppliers(log: DataFrame, contracts: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from larder.functions.numbers import percentage
 from larder.functions.sql import exprs
 from larder.operators.balance import monthly_headcount, monthly_supply
 from larder.session import shuffle_width
+from larder.sources.scratch import materialize
 
 
 def needs_per_meal(
@@ -15,23 +16,28 @@ def needs_per_meal(
 ) -> DataFrame:
     """The quantity of each ingredient for each meal, by date, school and category.
 
-    The meals are range-partitioned before recipes multiply them. While the recipes are small
-    enough to broadcast, the final sort then stays within those partitions.
+    A meal is range-partitioned once per category, before its ingredients multiply it, and its id
+    splits a school and date that many records repeat. While the recipes are small enough to
+    broadcast, the final sort then stays within those partitions.
     """
-    named_meals = (
-        meals.join(recipes, "menu_type", "left_semi")
+    order = ["meal_date", "school_name", "category", "meal_record_id"]
+    parts = recipes.join(ingredients, "ingredient_id")
+    courses = (
+        meals.join(materialize(parts.select("menu_type", "category").distinct()), "menu_type")
         .join(schools, "school_id")
-        .selectExpr("school_name", "meal_date", "menu_type", "actual_meal_cnt")
-        .repartitionByRange(shuffle_width(meals.sparkSession), "meal_date", "school_name")
+        .select(*order, "menu_type", "actual_meal_cnt")
+        .repartitionByRange(shuffle_width(meals.sparkSession), *order)
     )
-    needs = named_meals.join(recipes, "menu_type").join(ingredients, "ingredient_id").selectExpr(
-        *named_meals.columns,
+    return courses.join(parts, ["menu_type", "category"]).orderBy(order).selectExpr(
+        "school_name",
+        "meal_date",
+        "menu_type",
+        "actual_meal_cnt",
         "ingredient_name",
         "category",
         "CAST(actual_meal_cnt * qty_per_meal AS decimal(18,2)) AS estimated_demand",
         "unit",
     )
-    return needs.orderBy("meal_date", "school_name", "category")
 
 
 def supply_share(

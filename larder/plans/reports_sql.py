@@ -58,7 +58,8 @@ WITH moves AS (
            lag(log_date) OVER series AS previous_date,
            (lag(stockout_risk_level) OVER series)::INTEGER AS previous_level,
            (estimated_stock - lag(estimated_stock) OVER series)::DECIMAL(38,2) AS stock_change
-    FROM inventory_log WINDOW series AS (PARTITION BY school_id, category_id ORDER BY log_date))
+    FROM inventory_log
+    WINDOW series AS (PARTITION BY school_id, category_id ORDER BY log_date, log_id))
 SELECT *, (SELECT min(later.log_date) FROM inventory_log later
            WHERE later.school_id = m.school_id AND later.category_id = m.category_id
              AND later.log_date > m.log_date
