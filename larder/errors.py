@@ -25,6 +25,10 @@ class ConcurrentWriteError(LarderError):
     """Two jobs wrote the same table at the same time."""
 
 
+class OutOfOrderError(LarderError):
+    """A stream was given lines that precede lines it has taken already."""
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Stop unless ``rows`` has every one of ``columns``."""
     present = set(rows.columns)

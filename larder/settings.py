@@ -79,6 +79,8 @@ class Pacing:
     ``files_per_batch`` cuts a backlog into batches, oldest files first. With an ``interval`` such
     as ``"1 minute"`` the stream keeps running and looks for new files that often. Each batch adds
     a folder to the tables that it writes; ``compact_after`` that many, a table is rewritten as one.
+    Without it, a stream compacts only its own state, after 32 batches, and leaves the store's far
+    larger tables to ``compact_store``.
     """
 
     files_per_batch: int | None = None

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import demand, forecast
-from larder.operators.keyed import rows_to_insert
+from larder.operators.keyed import rows_to_insert, with_ids_of
 from larder.operators.least_squares import INTERCEPT, LinearModel
 from larder.plans import steps
 from larder.plans.forecasting import demand_features
 from larder.schemas import MEAL_FEED, MEAL_RECORDS, RECIPES, Table
 from larder.settings import ForecastSettings, Pacing
 from larder.sources.store import Store
-from larder.streaming.runner import arrivals_of, run_batches, start_and_wait, watch
+from larder.streaming.runner import arrivals_of, in_line_order, run_batches, start_and_wait, watch
 
 # The winning line of every meal that the feature stream has seen.
 SEEN_MEALS = Table(
@@ -27,6 +27,8 @@ SEEN_MEALS = Table(
     },
     key=MEAL_RECORDS.key,
     dated_by="meal_date",
+    clustered_by="school_id",
+    is_stream_state=True,
 )
 
 DEMAND_MODEL = Table("demand_model", {"term": "string", "coefficient": "double"}, key=("term",))
@@ -49,7 +51,7 @@ def feature_table(name: str, settings: ForecastSettings) -> Table:
         feature: "double" if feature.startswith(("lag_", "rolling_")) else "int"
         for feature in settings.features
     }
-    return Table(name, {**_DEMAND_ROW, **features}, key=demand.DEMAND_KEY)
+    return Table(name, {**_DEMAND_ROW, **features}, key=demand.DEMAND_KEY, is_stream_state=True)
 
 
 def stream_demand_features(
@@ -64,7 +66,8 @@ def stream_demand_features(
     table = feature_table("demand_features", settings)
     revise = partial(_revise_features, store.read(RECIPES), table, settings.long_lag)
     source = arrivals_of(store, MEAL_FEED, pacing)
-    run_batches(store, "demand_features", source, revise, [SEEN_MEALS, table], pacing)
+    handle = in_line_order(table.name, revise)
+    run_batches(store, table.name, source, handle, [SEEN_MEALS, table], pacing)
     return store.read_or_empty(table)
 
 
@@ -113,13 +116,14 @@ def _revise_features(
     """
     meals = steps.prepare_meals(store, lines).where("school_id IS NOT NULL")
     planned = meals.join(demand.usable_recipes(recipes), "menu_type", "left_semi")
-    unseen = rows_to_insert(planned, store.read_or_empty(SEEN_MEALS), SEEN_MEALS)
+    seen = with_ids_of(store.read_or_empty(SEEN_MEALS), meals, "school_id")
+    unseen = rows_to_insert(planned, seen, SEEN_MEALS)
     new = store.append(SEEN_MEALS, unseen.select(*SEEN_MEALS.columns))
 
     touched = new.groupBy("school_id").agg(F.expr("min(meal_date) AS since"))
     recency = "PARTITION BY school_id, menu_type, meal_date < since ORDER BY meal_date DESC"
     in_reach = (
-        store.read(SEEN_MEALS)
+        with_ids_of(store.read(SEEN_MEALS), new, "school_id")
         .join(touched, "school_id")
         .selectExpr("*", "true AS has_recipe", f"row_number() OVER ({recency}) AS age")
         .where(f"meal_date >= since OR age <= {max(demand.TRAILING_ROWS, long_lag)}")

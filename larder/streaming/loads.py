@@ -21,7 +21,7 @@ from larder.session import run_together
 from larder.settings import Pacing
 from larder.sources import csv_files
 from larder.sources.store import Store
-from larder.streaming.runner import arrivals_of, run_batches
+from larder.streaming.runner import arrivals_of, in_line_order, run_batches
 from larder.vocabulary import REQUIRED_HEADERS
 
 FILE_LEDGER = Table("file_ledger", csv_files.VERDICT_COLUMNS, id_column="file_id")
@@ -83,7 +83,7 @@ def stream_meal_load(
         steps.store_meals(batch_store, steps.prepare_meals(batch_store, lines, waste_unit))
 
     source = arrivals_of(store, MEAL_FEED, pacing)
-    run_batches(store, name, source, load, [MEAL_RECORDS], pacing)
+    run_batches(store, name, source, in_line_order(name, load), [MEAL_RECORDS], pacing)
     return store.written_by(name, MEAL_RECORDS, "line_no bigint").selectExpr(
         *MEAL_RECORDS.key, "actual_meal_cnt", "waste_rate", "line_no"
     )
@@ -102,7 +102,7 @@ def stream_contract_load(
         steps.store_contracts(batch_store, steps.prepare_contracts(batch_store, lines))
 
     source = arrivals_of(store, CONTRACT_FEED, pacing)
-    run_batches(store, name, source, load, [SUPPLIERS, CONTRACTS], pacing)
+    run_batches(store, name, source, in_line_order(name, load), [SUPPLIERS, CONTRACTS], pacing)
     inserted = store.written_by(name, CONTRACTS, "line_no bigint, supplier_name string")
     registered = store.written_by(name, SUPPLIERS)
     return with_presence(inserted, registered, ["supplier_id"], "is_registered").selectExpr(

@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from larder.errors import OutOfOrderError
 from larder.schemas import Table
 from larder.settings import Pacing
 from larder.sources.scratch import scratch_scope
 from larder.sources.store import Store
 
+_STATE_COMPACTED_AFTER = 32
+
 
 def watch(spark: SparkSession, table: Table, path: str, pacing: Pacing) -> DataFrame:
     """The rows of the Parquet files that are at ``path`` or get there, in the table's schema."""
@@ -42,13 +45,40 @@ def run_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(store.in_batch(name, batch_id), batch)
-        if pacing.compact_after:
-            for table in writes:
-                store.compact(table, pacing.compact_after)
+        for table in writes:
+            if pacing.compact_after or table.is_stream_state:
+                store.compact(table, pacing.compact_after or _STATE_COMPACTED_AFTER)
 
     start_and_wait(store, name, source.writeStream.foreachBatch(on_batch), pacing)
 
 
+def in_line_order(
+    name: str, handle: Callable[[Store, DataFrame], object]
+) -> Callable[[Store, DataFrame], None]:
+    """``handle``, made to stop before any write if a batch holds a line below an earlier batch's.
+
+    Spark takes waiting files by their modification time. Where the first line of a key must win,
+    files out of order would otherwise change the result unnoticed.
+    """
+    progress = Table(f"{name}_progress", {"first_line": "bigint", "last_line": "bigint"})
+
+    def checked(store: Store, lines: DataFrame) -> None:
+        span = lines.selectExpr("min(line_no) AS first_line", "max(line_no) AS last_line").first()
+        if span.first_line is None:
+            return
+        taken = store.read_or_empty(progress).first()
+        # A replayed batch finds its own span.
+        if taken not in (None, span) and span.first_line <= taken.last_line:
+            raise OutOfOrderError(
+                f"line {span.first_line} arrived after line {taken.last_line};"
+                " take files that are out of order in one batch, into a new work folder"
+            )
+        store.replace(progress, store.spark.sql("SELECT ?, ?", list(span)).toDF(*progress.columns))
+        handle(store, lines)
+
+    return checked
+
+
 def start_and_wait(store: Store, name: str, writer: DataStreamWriter, pacing: Pacing) -> None:
     """Run a stream from its checkpoint, which lies with the tables and must stay with them."""
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}

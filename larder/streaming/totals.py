@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.sql import exprs
 from larder.operators import balance, deliveries
 from larder.operators.catalog import Catalog
-from larder.operators.keyed import on_dates_of, touched_by
+from larder.operators.keyed import on_dates_of, touched_by, with_ids_of
 from larder.operators.tally import stack
 from larder.schemas import CATEGORIES, CONTRACTS, DELIVERIES, MEAL_RECORDS, Table
 from larder.settings import Pacing, RiskThresholds
@@ -26,6 +26,9 @@ MONTHLY_SUMS = Table(
         "supply_cost": "decimal(38,2)",
         "actual_meal_cnt": "bigint",
     },
+    clustered_by="school_id",
+    additive=("supply_cost", "actual_meal_cnt"),
+    is_stream_state=True,
 )
 
 RISK_LOG = Table(
@@ -39,6 +42,7 @@ RISK_LOG = Table(
         "stockout_risk_level": "int",
     },
     key=balance.BALANCE_KEY,
+    is_stream_state=True,
 )
 
 SUPPLIER_DAILY_TOTALS = Table(
@@ -53,6 +57,7 @@ SUPPLIER_DAILY_TOTALS = Table(
     },
     key=("supplier_id", "delivery_date"),
     dated_by="delivery_date",
+    is_stream_state=True,
 )
 
 
@@ -97,7 +102,8 @@ def _restate_risk(
     added = store.append(MONTHLY_SUMS, balance.monthly_sums(contracts, meals))
     touched = added.groupBy("school_id").agg(F.expr("min(log_date) AS since"))
 
-    sums = touched_by(store.read(MONTHLY_SUMS), touched, ["school_id"])
+    nearby = with_ids_of(store.read(MONTHLY_SUMS), added, "school_id")
+    sums = touched_by(nearby, touched, ["school_id"])
     rebalanced = balance.running_balance(sums, categories)
     entries = balance.log_entries(balance.with_risk(rebalanced, thresholds))
     restated = entries.join(touched, "school_id").where("log_date >= since")

@@ -4,12 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from larder.operators import cleaning, coverage, deliveries
-from larder.operators.keyed import look_up, rows_to_insert
+from larder.operators import cleaning, coverage, deliveries, log_reports, meal_reports
+from larder.operators.keyed import look_up, merge_by_key, on_dates_of, rows_to_insert, with_ids_of
 from larder.plans import reports, risk, supply
-from larder.schemas import MEAL_RECORDS
+from larder.schemas import INGREDIENTS, INVENTORY_LOG, MEAL_RECORDS, RECIPES, SCHOOLS
 from larder.sources.store import Store
+from larder.streaming.totals import MONTHLY_SUMS
 from tests.support import frame
 
 COPIES = 200_000
@@ -118,3 +120,93 @@ def test_repeated_lines_collapse_before_the_shuffle(spark, capsys):
     meals = cleaning.clean_meals(feed)
     assert "partial_min_by" in plan_of(meals, capsys)
     assert [row[:5] for row in meals.collect()] == [(0, "가", date(2024, 3, 1), "중식", 7)]
+
+
+@pytest.fixture(scope="module")
+def uncoalesced(spark):
+    """A session that keeps small partitions apart, as they would be if they were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def rows_scanned(rows):
+    """How many rows the Parquet reader hands on when ``rows``, a filtered table, is computed."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def largest_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_load_of_one_month_skips_the_files_of_the_others(uncoalesced, tmp_path):
+    store = Store(uncoalesced, str(tmp_path))
+    meals = uncoalesced.range(24_000).selectExpr(
+        "id DIV 720 AS school_id",
+        "DATE '2023-01-01' + int(id % 720) AS meal_date",
+        "'중식' AS menu_type",
+        "1 AS actual_meal_cnt",
+    )
+    store.append(MEAL_RECORDS, meals)
+    month = meals.where("meal_date BETWEEN '2023-05-01' AND '2023-05-31'")
+    assert rows_scanned(on_dates_of(store.read(MEAL_RECORDS), month, "meal_date")) < 24_000 / 3
+
+
+def test_a_small_batch_reads_only_the_state_near_its_schools(uncoalesced, tmp_path):
+    store = Store(uncoalesced, str(tmp_path))
+    others = (f"NULL AS {name}" for name in MONTHLY_SUMS.columns if name != "school_id")
+    sums = uncoalesced.range(24_000).selectExpr("id % 8000 AS school_id", *others)
+    store.append(MONTHLY_SUMS, sums)
+    for batch in (sums.where("school_id IN (5, 7777)"), sums.where("school_id < 1100")):
+        nearby = with_ids_of(store.read(MONTHLY_SUMS), batch, "school_id")
+        assert nearby.count() == batch.count() and rows_scanned(nearby) < 24_000 / 3
+
+
+def log_with_a_hot_key(spark, count):
+    """A log in which every third entry has one and the same school, category and date."""
+    return spark.range(count, numPartitions=8).selectExpr(
+        "id * 1000003 AS log_id",
+        "if(id % 3 = 0, 0, id) AS school_id",
+        "1L AS category_id",
+        "DATE '2024-03-31' AS log_date",
+        "id AS estimated_stock",
+        "id AS predicted_demand",
+        "id % 2 AS stockout_risk_level",
+        "sha1(string(id)) AS note",
+        "current_timestamp() AS created_at",
+    )
+
+
+def test_an_upsert_splits_a_repeated_key_and_numbers_only_new_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    stored = log_with_a_hot_key(session, 60_000)
+    merged = merge_by_key(log_with_a_hot_key(session, 3), stored, INVENTORY_LOG)
+    tasks = merged.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 60_000 and tasks.value_counts(normalize=True).max() < 0.2
+    old_rows = merged._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "kept" in old_rows and "Window" not in old_rows
+
+
+def test_escalations_of_a_repeated_key_spread_over_the_tasks(uncoalesced):
+    found = log_reports.escalations(log_with_a_hot_key(uncoalesced, 30_000))
+    assert found.where("stock_change = 3 AND eased_date IS NULL").count() == found.count() == 5000
+    assert largest_share(found) < 0.25
+
+
+def test_the_needs_of_a_repeated_meal_spread_over_the_tasks_in_order(spark, sample_dir):
+    meals, *masters = Store(spark, sample_dir).read_all(MEAL_RECORDS, SCHOOLS, RECIPES, INGREDIENTS)
+    copies = meals.where("menu_type = '중식'").limit(1).withColumn(
+        "meal_record_id", F.expr(f"explode(sequence(-{meals.count()}L, -1L))")
+    )
+    needs = meal_reports.needs_per_meal(meals.union(copies), *masters)
+    order = needs.select("meal_date", "school_name", "category").collect()
+    assert order == sorted(order)
+    assert needs.select(F.spark_partition_id()).toPandas().value_counts(normalize=True).max() < 0.25

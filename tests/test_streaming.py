@@ -87,6 +87,31 @@ def test_contract_load(spark, run_with_a_stop, awkward_dir, work_dir):
         assert_distinct_ids(Store(spark, awkward_dir, work_dir), table)
 
 
+@pytest.mark.parametrize(
+    "job, feed, written",
+    [
+        (loads.stream_meal_load, MEAL_FEED, "meal_records"),
+        (loads.stream_contract_load, CONTRACT_FEED, "food_suppliers"),
+        (forecast_streams.stream_demand_features, MEAL_FEED, "seen_meals"),
+    ],
+)
+def test_files_out_of_line_order_stop_a_stream_before_they_are_written(
+    spark, awkward_dir, tmp_path, work_dir, job, feed, written
+):
+    for name in (f"{table.name}.parquet" for table in ALL_TABLES if table is not feed):
+        (tmp_path / name).symlink_to(Path(awkward_dir, name))
+    lines = pq.read_table(f"{awkward_dir}/{feed.name}.parquet").sort_by("line_no")
+    landing = tmp_path / f"{feed.name}.parquet"
+    landing.mkdir()
+    for age, part in enumerate([lines[:10], lines[10:]]):
+        pq.write_table(part, path := landing / f"{age}.parquet")
+        os.utime(path, (0, path.stat().st_mtime - 60 * age))
+
+    with pytest.raises(StreamingQueryException, match="arrived after line"):
+        job(spark, str(tmp_path), work_dir, Pacing(files_per_batch=1))
+    assert len(list(Path(work_dir, "tables", written).glob("commit=*"))) == 1
+
+
 def test_risk_log(run_with_a_stop, awkward_dir):
     job = totals.stream_risk_log
     log = run_with_a_stop(job, [CONTRACTS, MEAL_RECORDS], "risk_log", after_commit=False)
