@@ -21,7 +21,7 @@ def inspect_source_files(
 ) -> DataFrame:
     """Tell each downloaded file's encoding, whether it can be used, and how many rows it has."""
     files = Store(spark, data_dir, work_dir).read(SOURCE_FILES)
-    return csv_files.inspect_files(files).drop("byte_count")
+    return csv_files.inspect_files(files).drop("file_name", "byte_count")
 
 
 def read_meal_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

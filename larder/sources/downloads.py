@@ -3,12 +3,14 @@
 A nationwide export can be far larger than one task or one cell should hold. Spark's CSV reader
 cannot split it, since titles hold line breaks, and does not read the legacy Korean encodings. So
 the file is read as raw lines, which does split, and regrouped into pieces that each repeat the
-header and end on a whole record. Every piece is then a small download like any other.
+header and end on a whole record. All pieces of a file are told which encodings decode all of it, so
+that it is usable or unusable as a whole.
 
-A line ends a record if an even number of quotes precede its end. That can be told from undecoded
-bytes, since no supported encoding uses the byte of a quote or line feed inside another character.
+Where records end can be told from undecoded bytes, since no supported encoding uses the byte of a
+quote, comma or line end inside another character. The line reader drops a byte-order mark.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, islice
@@ -18,110 +20,158 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.errors import SettingError
-from larder.operators.ranking import with_position
+from larder.errors import LarderError, SettingError
+from larder.functions.sql import exprs
 from larder.operators.tally import stack
+from larder.sources.csv_files import ANY_ENCODING, encodings_that_decode
 from larder.sources.scratch import materialize
 from larder.vocabulary import REQUIRED_HEADERS
 
 LINES_PER_PIECE = 2000
+LONGEST_RECORD = 256 << 20
 
+_MARK_BYTES = 3
 _PLACE = ["kind", "file_name", "block", "run_no"]
 
-# A run is a stretch of consecutive lines. If it starts inside a quoted cell, its first record
-# ends after closes_at bytes, or not at all. Its header is its first record, if it starts a file.
-_RUN_SCHEMA = """kind string, file_name string, block bigint, run_no bigint,
-                 quotes bigint, closes_at bigint, header binary, text binary"""
+# A run is a stretch of consecutive lines. It may end inside a quoted cell if it starts outside one
+# (opens) or inside one (stays_open). In the latter case its first record ends after closes_at
+# bytes, or not at all. Its header is its first record, if it starts a file.
+_RUN_SCHEMA = """kind string, file_name string, block bigint, run_no bigint, opens boolean,
+    stays_open boolean, closes_at bigint, encodings bigint, bytes bigint, file_size bigint,
+    header binary, text binary"""
+
+# A quote opens a cell only as its first character, and a doubled quote does not close it.
+_CELL = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_WHOLE_CELLS = re.compile(_CELL + rb"(?:[,\r\n]" + _CELL + rb")*+")
 
 
 def read_downloads(
-    spark: SparkSession, paths: Mapping[str, str], lines_per_piece: int = LINES_PER_PIECE
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    lines_per_piece: int = LINES_PER_PIECE,
+    longest_record: int = LONGEST_RECORD,
 ) -> DataFrame:
     """The CSV files at ``paths`` (a file, folder or pattern per kind) as a table of downloads.
 
-    ``file_id`` follows the kind, the path and the place of a piece in its file.
+    ``file_id`` follows the kind and the path. A file has one row per ``piece_no``, each with the
+    file's ``encodings``. A quote that stays open for more than ``longest_record`` bytes stops the
+    job with the file's name.
     """
     if unknown := sorted(set(paths) - set(REQUIRED_HEADERS)):
         raise SettingError(f"there is no kind of download called {', '.join(unknown)}")
+    texts = {kind: spark.read.text(path, lineSep="\n") for kind, path in paths.items()}
     lines = stack(
-        spark.read.text(path, lineSep="\n").selectExpr(
+        text.selectExpr(
             f"'{kind}' AS kind",
-            "_metadata.file_path AS file_name",
+            "replace(_metadata.file_path, ':///', ':/') AS file_name",
             "_metadata.file_block_start AS block",
+            "_metadata.file_size",
             "binary(value) AS line",
         )
-        for kind, path in paths.items()
+        for kind, text in texts.items()
     )
     runs = materialize(lines.mapInArrow(partial(_cut_into_runs, lines_per_piece), _RUN_SCHEMA))
-    return materialize(_join_into_pieces(runs))
+    outlines = materialize(_outlines(runs.drop("text")))
+    _refuse_endless_records(outlines, longest_record)
+
+    # Only the listing knows of the files without a single byte.
+    listed = sorted((kind, name) for kind, text in texts.items() for name in text.inputFiles())
+    numbered = [(n, name.replace(":///", ":/"), kind) for n, (kind, name) in enumerate(listed, 1)]
+    files = spark.createDataFrame(numbered, "file_id bigint, file_name string, kind string")
+    return materialize(
+        files.join(_pieces(runs, outlines), ["kind", "file_name"], "right")
+        .unionByName(
+            files.join(outlines, ["kind", "file_name"], "left_anti").selectExpr(
+                "*", "X'' AS content", "1L AS piece_no", f"{ANY_ENCODING}L AS encodings"
+            )
+        )
+        .select(*files.columns, "content", "piece_no", "encodings")
+    )
 
 
 def _cut_into_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(cells.to_pylist() for cells in batch)))
-    for block, rows_of_block in groupby(rows, key=itemgetter(0, 1, 2)):
+    for (*block, file_size), rows_of_block in groupby(rows, key=itemgetter(0, 1, 2, 3)):
         run_no = 0
         while lines := [line + b"\n" for *_, line in islice(rows_of_block, length)]:
             text = b"".join(lines)
             blank_start = len(text) - len(text.lstrip(b"\r\n"))
+            ends, ends_if_quoted = (list(_record_ends(lines, quoted)) for quoted in (False, True))
+            header_end = next((end for end in ends if end > blank_start), 0)
             run = dict(
                 zip(_PLACE, (*block, run_no), strict=True),
-                quotes=text.count(b'"'),
-                closes_at=_record_end(lines, quotes_before=1),
-                header=text[blank_start : _record_end(lines, beyond=blank_start)],
+                opens=ends[-1:] != [len(text)],
+                stays_open=ends_if_quoted[-1:] != [len(text)],
+                closes_at=next(iter(ends_if_quoted), 0),
+                encodings=encodings_that_decode(text),
+                bytes=len(text),
+                file_size=file_size,
+                header=text[blank_start:header_end],
                 text=text,
             )
             yield pa.RecordBatch.from_pylist([run])
             run_no += 1
 
 
-def _record_end(lines: Sequence[bytes], quotes_before: int = 0, beyond: int = 0) -> int:
-    """The first offset past ``beyond`` at which a record ends; 0 if there is none."""
-    offset, quotes = 0, quotes_before
+def _record_ends(lines: Sequence[bytes], is_quoted: bool) -> Iterator[int]:
+    """The offsets of the line ends that lie outside quotes, given where the first line starts."""
+    offset = 0
     for line in lines:
         offset += len(line)
-        quotes += line.count(b'"')
-        if quotes % 2 == 0 and offset > beyond:
-            return offset
-    return 0
+        if b'"' in line:
+            is_quoted = not _WHOLE_CELLS.fullmatch(b'"' + line if is_quoted else line)
+        if not is_quoted:
+            yield offset
 
 
-def _join_into_pieces(runs: DataFrame) -> DataFrame:
-    """Start a piece in every run in which a record starts, and give it the bytes up to the next.
+def _outlines(runs: DataFrame) -> DataFrame:
+    """Where in each run a piece starts (``cut``), if one does; found without moving any text.
 
-    Which runs start inside quotes is worked out on their outlines, without moving their text.
+    A run either settles whether its end is quoted, or flips or keeps what held at its start. Every
+    line was given a line feed; the file's size tells whether its last line had one.
     """
-    in_file = "PARTITION BY kind, file_name ORDER BY position ROWS UNBOUNDED PRECEDING"
-    starts_quoted = f"(sum(quotes) OVER ({in_file}) - quotes) % 2 = 1"
-    outlines = (
-        with_position(runs.drop("text"), *_PLACE)
-        .selectExpr("*", f"if({starts_quoted}, nullif(closes_at, 0), 0) AS cut")
+    in_file = "PARTITION BY kind, file_name"
+    in_order = f"{in_file} ORDER BY block, run_no"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    settled = f"last(if(opens = stays_open, int(opens) - flips, NULL)) IGNORE NULLS {before}"
+    starts_quoted = f"(coalesce({settled}, 0) + flips) % 2 = 1"
+    is_one_over = f"sum(bytes) {so_far} - file_size IN (1, 1 - {_MARK_BYTES})"
+    return (
+        runs.selectExpr("*", f"count_if(opens AND NOT stays_open) {before} AS flips")
+        .selectExpr("*", f"int(if({starts_quoted}, nullif(closes_at, 0), 0)) AS cut")
         .selectExpr(
             *_PLACE,
-            "position",
-            "int(cut) AS cut",
-            f"max(if(cut IS NULL, NULL, position)) OVER ({in_file}) AS file_id",
-            f"first(nullif(header, X'')) IGNORE NULLS OVER ({in_file}) AS file_header",
+            "cut",
+            "bytes",
+            f"lead(bytes) OVER ({in_order}) IS NULL AND {is_one_over} AS padded",
+            f"count(cut) {so_far} AS piece_no",
+            f"bit_and(encodings) OVER ({in_file}) AS encodings",
+            f"coalesce(first(nullif(header, X'')) IGNORE NULLS {before}, X'') AS header",
         )
     )
-    run_before = "OVER (PARTITION BY kind, file_name ORDER BY position)"
-    placed = runs.join(
-        outlines.selectExpr(
-            "*",
-            f"lag(file_id) {run_before} AS piece_before",
-            f"coalesce(lag(file_header) {run_before}, X'') AS header_so_far",
-        ),
-        _PLACE,
-    )
+
+
+def _refuse_endless_records(outlines: DataFrame, longest_record: int) -> None:
+    inside = outlines.where("cut IS NULL").groupBy("kind", "file_name", "piece_no")
+    endless = inside.agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > longest_record)
+    if found := endless.first():
+        raise LarderError(f"{found.file_name} has a quote that stays open for {found.bytes} bytes")
+
+
+def _pieces(runs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Start a piece in every run in which a record starts, and give it the bytes up to the next."""
+    piece = ["kind", "file_name", "piece_no"]
+    placed = runs.select(*_PLACE, "text").join(outlines, _PLACE)
+    placed = placed.withColumn("text", F.expr("substr(text, 1, int(bytes) - int(padded))"))
     starts = placed.where("cut IS NOT NULL").selectExpr(
-        "file_id", "file_name", "kind", "concat(header_so_far, substr(text, cut + 1)) AS start"
+        *piece, "encodings", "concat(header, substr(text, cut + 1)) AS start"
     )
-    overhang = "struct(position, substr(text, 1, coalesce(cut, length(text))) AS text)"
+    overhang = "struct(block, run_no, substr(text, 1, coalesce(cut, length(text))) AS text)"
     ends = (
         placed.where("cut IS NULL OR cut > 0")
-        .groupBy(F.expr("piece_before AS file_id"))
+        .groupBy(*exprs("kind", "file_name", "piece_no - int(cut IS NOT NULL) AS piece_no"))
         .agg(F.expr(f"sort_array(collect_list({overhang})).text AS ends"))
     )
     content = "coalesce(aggregate(ends, start, (piece, text) -> concat(piece, text)), start)"
-    return starts.join(ends, "file_id", "left").selectExpr(
-        "file_id", "file_name", "kind", f"{content} AS content"
-    )
+    return starts.join(ends, piece, "left").selectExpr(*piece, "encodings", f"{content} AS content")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from larder.errors import SettingError
+from larder.errors import LarderError, SettingError
 from larder.plans import intake
 from larder.schemas import SOURCE_FILES
 from larder.sources import csv_files
@@ -94,6 +94,50 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, lines_per_piece)
     assert cells_of(csv_files.read_records(files, ["contracts"])) == records + records[:5]
 
 
+def read_from_disk(spark, folder, contents, lines_per_piece):
+    for number, content in enumerate(contents):
+        (folder / f"{number:03} 급식.csv").write_bytes(content)
+    return read_downloads(spark, {"meals": str(folder)}, lines_per_piece)
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 3, 2000])
+def test_files_on_disk_read_as_they_do_whole(spark, tmp_path, lines_per_piece):
+    rng = random.Random(4)
+    header, lines = csv_bytes([MEAL_HEADER]), csv_bytes([["가", "1", "2", "중식"]] * 40)
+    scraps = [b'"', b'"', b",", b"\n", b"\n", b"\r\n", b"\r", b"a", "똠".encode()]
+    contents = [
+        header + lines + b"\xff\n" + lines,
+        csv_bytes([MEAL_HEADER, *[["징"]] * 9, ["똠"]], "cp949"),
+        b"",
+        b"\xef\xbb\xbf\n\n\r\n\n",
+        b"\xef\xbb\xbf\n\n\n\n" + header + lines,
+        b'\xef\xbb\xbf"x,",' + header + lines,
+        b"\n\n\n\nother,columns\n" + lines,
+        *(header + b"".join(rng.choices(scraps, k=120)) for _ in range(25)),
+    ]
+    whole = frame(spark, SOURCE_FILES, [(n, "", "meals", c) for n, c in enumerate(contents, 1)])
+    pieces = read_from_disk(spark, tmp_path, contents, lines_per_piece)
+
+    def verdicts(files):
+        return sorted(csv_files.inspect_files(files).drop("file_name", "byte_count").collect())
+
+    assert verdicts(pieces) == verdicts(whole) and verdicts(whole)[0].status == "undecodable"
+    records = (csv_files.read_records(files, ["meals"]) for files in (pieces, whole))
+    assert cells_of(next(records)) == cells_of(next(records))
+
+
+def test_a_stray_quote_leaves_the_pieces_small(spark, tmp_path):
+    content = csv_bytes([MEAL_HEADER]) + '가,1,2,12" 피자\n'.encode() + b"a,b,c,d\n" * 1000
+    pieces = read_from_disk(spark, tmp_path, [content], 50)
+    assert pieces.selectExpr("count(*)", "max(length(content)) < 500").first() == (21, True)
+
+
+def test_a_quote_that_never_closes_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "open.csv").write_bytes(csv_bytes([MEAL_HEADER]) + b'"' + b"a,b,c,d\n" * 1000)
+    with pytest.raises(LarderError, match="open.csv has a quote that stays open"):
+        read_downloads(spark, {"meals": str(tmp_path)}, 50, longest_record=4000)
+
+
 def test_an_unknown_kind_of_download_is_refused(spark, tmp_path):
     with pytest.raises(SettingError, match="menus"):
         read_downloads(spark, {"menus": str(tmp_path)})
