@@ -86,6 +86,8 @@ _PARAMETERS = {
     **_plain("dry_run", "show the merged registers without loading them", action="store_true"),
     **_plain("csv_out", "also write the merged registers as CSV", action="store_true"),
     **_plain("waste_unit", "the unit of the export's waste rates", choices=list(WASTE_CEILINGS)),
+    **_plain("alerts_shown", "the number of alerts to print", type=int),
+    **_plain("as_of", "a day of the month to plan for", type=date.fromisoformat),
     **_plain("top_n", "the number of categories", type=int),
     **_plain("school_name", "the school's exact name"),
     **_plain("inbox", "the folder in which feature rows arrive"),

@@ -1,5 +1,6 @@
 """Jobs that balance contracted supply against estimated demand and judge the risk."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from larder.session import run_together
 from larder.settings import ForecastSettings, RiskThresholds
 from larder.sources.reports import Reports
 from larder.sources.scratch import materialize
-from larder.sources.store import APPEND, Staged, Store
+from larder.sources.store import APPEND, UPSERT, Staged, Store
 
 
 def monthly_balance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -86,11 +87,17 @@ def replenishment_plan(
     data_dir: str,
     work_dir: str | None = None,
     thresholds: RiskThresholds = RiskThresholds(),
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Tell how much more each school must contract to clear a current alert, and from whom."""
+    """Tell how much more each school must contract to clear a current alert, and from whom.
+
+    The current month is that of ``as_of``, by default that of the latest stored meal. A school that
+    served no meal in it, such as a closed one, needs no order.
+    """
     store = Store(spark, data_dir, work_dir)
     risk = steps.stored_risk(store, thresholds)
-    return risk_reports.top_ups(risk, store.read(CONTRACTS), thresholds)
+    as_of = as_of or store.read(MEAL_RECORDS).selectExpr("max(meal_date)").first()[0]
+    return risk_reports.top_ups(risk, store.read(CONTRACTS), as_of, thresholds)
 
 
 def risk_heatmap(
@@ -180,7 +187,7 @@ def upsert_inventory_log(
 ) -> DataFrame:
     """Write the current risk rows into the inventory log, updating entries of the same date."""
     store = Store(spark, data_dir, work_dir)
-    return steps.log_risk(store, steps.stored_risk(store, thresholds)).selectExpr(
+    return steps.log_risk(store, materialize(steps.stored_risk(store, thresholds))).selectExpr(
         "* EXCEPT (stockout_risk_level, note, created_at, action)",
         "int(stockout_risk_level) AS stockout_risk_level",
         "note",
@@ -200,8 +207,9 @@ def incremental_risk_refresh(
     are still new, so the next run cannot miss their effect on the log.
     """
     store = Store(spark, data_dir, work_dir)
-    contracts, meals, categories, log = store.read_all(
-        CONTRACTS, MEAL_RECORDS, CATEGORIES, INVENTORY_LOG
+    categories = store.read(CATEGORIES)
+    contracts, meals, log = (
+        steps.load_target(store, table) for table in (CONTRACTS, MEAL_RECORDS, INVENTORY_LOG)
     )
     new_contracts, new_meals = run_together(
         spark, partial(_stage_contracts, store, contracts), partial(_stage_meals, store, meals)
@@ -215,7 +223,8 @@ def incremental_risk_refresh(
         "new_level AS stockout_risk_level",
         "note",
     )
-    store.upsert(INVENTORY_LOG, merge_by_key(entries, log, INVENTORY_LOG, keep_untouched=False))
+    merged = merge_by_key(entries, log, INVENTORY_LOG, keep_untouched=False)
+    store.publish(store.stage(INVENTORY_LOG, merged, UPSERT, steps.UPSERT_COUNTS))
     store.publish(new_meals)
     store.publish(new_contracts)
     return changes.drop("note")

@@ -74,9 +74,7 @@ WHERE stockout_risk_level > 0
 
 TOP_UPS = f"""
 WITH {RISK},
-latest AS (
-    FROM risk WHERE demand_cost > 0
-    QUALIFY log_date = max(log_date) OVER (PARTITION BY school_id, category_id))
+latest AS (FROM risk WHERE log_date = (SELECT last_day(max(meal_date)) FROM meal_records))
 SELECT school_id, category_id, log_date, stockout_risk_level, demand_cost, stock_diff,
        ceil(120 * demand_cost) * 0.01 - stock_diff AS top_up,
        (SELECT supplier_id FROM supply_contracts c

@@ -6,10 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from larder.errors import require_rows
+from larder.errors import NotEnoughDataError, SettingError, require_rows
 from larder.metering import RowMeter
 from larder.operators import balance, cleaning, demand, loading, schools
-from larder.operators.keyed import merge_by_key, rows_to_insert
+from larder.operators.keyed import merge_by_key, rows_to_insert, with_new_ids
+from larder.operators.tally import stack
 from larder.schemas import (
     CATEGORIES,
     CONTRACTS,
@@ -18,13 +19,18 @@ from larder.schemas import (
     RECIPES,
     SCHOOLS,
     SUPPLIERS,
+    Table,
 )
 from larder.session import run_together
 from larder.settings import RiskThresholds
 from larder.sources import csv_files
 from larder.sources.reports import Reports
 from larder.sources.scratch import materialize
-from larder.sources.store import Store
+from larder.sources.store import REPLACE, Store
+
+UPSERT_COUNTS = {f"entries {action}": f"action = '{action}'" for action in ("inserted", "updated")}
+
+_FILES_NAMED = 50
 
 
 class Growth(NamedTuple):
@@ -39,14 +45,41 @@ class Growth(NamedTuple):
         return old.union(self.inserted.selectExpr(*self.before.columns, "true AS is_new"))
 
 
-def report_unusable_files(files: DataFrame, kinds: Sequence[str] | None, reports: Reports) -> None:
-    """List the files of ``kinds``, or of any kind, that give no rows, each with the reason."""
+def load_target(store: Store, table: Table) -> DataFrame:
+    """The table that a load adds to, which has no rows before the first load.
+
+    A folder that lacks even the food categories is no store, but more likely a mistyped path.
+    """
+    if not (store.exists(table) or store.exists(CATEGORIES)):
+        raise SettingError(f"{store.data_dir} holds neither {table.name} nor {CATEGORIES.name}")
+    return store.read_or_empty(table)
+
+
+def report_unusable_files(
+    files: DataFrame, kinds: Sequence[str] | None, reports: Reports, needed: Sequence[str] = ()
+) -> None:
+    """List by name the files of ``kinds``, or of any kind, that give no rows, with the reason.
+
+    Stops if one of the ``needed`` kinds has no usable file.
+    """
     chosen = files if kinds is None else csv_files.of_kinds(files, kinds)
-    unusable = f"status != '{csv_files.USABLE}'"
+    is_unusable = f"status != '{csv_files.USABLE}'"
+    verdicts = csv_files.inspect_files(chosen, count_rows=False).drop("data_rows", "byte_count")
+    if needed:
+        verdicts = materialize(verdicts)
     with RowMeter("downloads") as meter:
-        verdicts = csv_files.inspect_files(chosen, count_rows=False)
-        counted = meter.count(verdicts, "files read", {"files set aside as unusable": unusable})
-        reports.csv("unusable_files", counted.where(unusable).drop("data_rows"))
+        counted = meter.count(verdicts, "files read", {"files set aside as unusable": is_unusable})
+        reports.csv("unusable_files", counted.where(is_unusable))
+    if needed:
+        usable = verdicts.where(f"NOT {is_unusable}").select("kind").distinct().collect()
+        if lacking := [kind for kind in needed if (kind,) not in usable]:
+            raise NotEnoughDataError(_no_usable_file(verdicts, lacking[0], reports))
+
+
+def _no_usable_file(verdicts: DataFrame, kind: str, reports: Reports) -> str:
+    tried = csv_files.of_kinds(verdicts, [kind]).orderBy("file_id").head(_FILES_NAMED)
+    named = ", ".join(f"{file.file_name} ({file.status})" for file in tried) or "none was given"
+    return f"no usable {kind} file: {named}; all are listed in {reports.path('unusable_files')}"
 
 
 def school_master(files: DataFrame, reports: Reports) -> DataFrame:
@@ -58,7 +91,7 @@ def school_master(files: DataFrame, reports: Reports) -> DataFrame:
 
 def store_schools(store: Store, master: DataFrame, reports: Reports) -> Growth:
     """Insert the schools that are new and have a region; report those without one."""
-    stored = store.read(SCHOOLS)
+    stored = load_target(store, SCHOOLS)
     new = rows_to_insert(master.where("region IS NOT NULL"), stored, SCHOOLS)
     inserted, _ = run_together(
         store.spark,
@@ -79,7 +112,7 @@ def prepare_meals(store: Store, feed: DataFrame, waste_unit: str = "percent") ->
 
 def store_meals(store: Store, meals: DataFrame) -> Growth:
     """Insert the prepared meals that are not stored yet."""
-    stored = store.read(MEAL_RECORDS)
+    stored = load_target(store, MEAL_RECORDS)
     return Growth(stored, store.append(MEAL_RECORDS, loading.new_meal_records(meals, stored)))
 
 
@@ -94,19 +127,28 @@ def prepare_contracts(store: Store, feed: DataFrame) -> DataFrame:
         return materialize(meter.count(resolved, "contracts after cleaning", losses))
 
 
-def store_suppliers(store: Store, contracts: DataFrame) -> Growth:
-    """Register the suppliers of cleaned contracts that the master lacks."""
-    stored = store.read(SUPPLIERS)
-    return Growth(stored, store.append(SUPPLIERS, loading.new_suppliers(contracts, stored)))
+def store_suppliers(
+    store: Store, contracts: DataFrame, referring: Sequence[DataFrame] = ()
+) -> Growth:
+    """Register the suppliers of cleaned contracts that the master lacks.
+
+    Their ids are also above those in the ``referring`` tables, whose orphans thus stay orphans.
+    """
+    stored = load_target(store, SUPPLIERS)
+    taken = stack(rows.select("supplier_id") for rows in (stored, *referring))
+    new = with_new_ids(loading.new_suppliers(contracts, stored), taken, SUPPLIERS)
+    return Growth(stored, store.append(SUPPLIERS, new))
 
 
-def store_contracts(store: Store, contracts: DataFrame) -> tuple[Growth, Growth]:
+def store_contracts(
+    store: Store, contracts: DataFrame, referring: Sequence[DataFrame] = ()
+) -> tuple[Growth, Growth]:
     """Register the prepared contracts' suppliers, then insert the contracts that are new.
 
     In this order, a stop between the two writes leaves no contract without its supplier.
     """
-    stored = store.read(CONTRACTS)
-    suppliers = store_suppliers(store, contracts)
+    stored = load_target(store, CONTRACTS)
+    suppliers = store_suppliers(store, contracts, referring)
     new = loading.new_contracts(contracts, suppliers.after(), stored)
     return suppliers, Growth(stored, store.append(CONTRACTS, new))
 
@@ -126,10 +168,9 @@ def log_risk(store: Store, risk: DataFrame) -> DataFrame:
 
     Most entries change, so the merged table is written whole.
     """
-    merged = merge_by_key(balance.log_entries(risk), store.read(INVENTORY_LOG), INVENTORY_LOG)
-    actions = {f"entries {action}": f"action = '{action}'" for action in ("inserted", "updated")}
-    with RowMeter(INVENTORY_LOG.name) as meter:
-        return store.replace(INVENTORY_LOG, meter.count_where(merged, actions))
+    stored = load_target(store, INVENTORY_LOG)
+    merged = merge_by_key(balance.log_entries(risk), stored, INVENTORY_LOG)
+    return store.publish(store.stage(INVENTORY_LOG, merged, REPLACE, UPSERT_COUNTS))
 
 
 def plannable_meals(meals: DataFrame, recipes: DataFrame, meter: RowMeter) -> DataFrame:
