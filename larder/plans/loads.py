@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import LarderError
-from larder.operators import cleaning, deliveries, integrity
+from larder.operators import cleaning, deliveries, integrity, supplier_merge
 from larder.operators.tally import stack
 from larder.plans import steps
 from larder.schemas import (
@@ -23,7 +23,8 @@ from larder.schemas import (
 from larder.session import run_together
 from larder.sources import csv_files
 from larder.sources.reports import Reports
-from larder.sources.store import REPLACE, Store
+from larder.sources.scratch import materialize
+from larder.sources.store import REPLACE, UPSERT, Staged, Store
 
 
 def create_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -116,6 +117,46 @@ def load_supply_contracts(
     )
 
 
+def merge_duplicate_suppliers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the contract export, then merge suppliers that differ only in how they are spelled.
+
+    Their contracts and deliveries move to the survivor. Contracts that are then stored twice would
+    inflate supply and hide shortages, so they are set aside, as the removed suppliers are. The
+    master is committed last, so that no row ever lacks its supplier.
+    """
+    store = Store(spark, data_dir, work_dir)
+    reports = Reports(store, "merge_duplicate_suppliers")
+    prepared = steps.prepare_contracts(store, store.read(CONTRACT_FEED))
+    signed, received = (steps.load_target(store, table) for table in (CONTRACTS, DELIVERIES))
+    grown = steps.store_contracts(store, prepared, referring=[signed, received])
+    master, loaded = (growth.after() for growth in grown)
+    suppliers = materialize(supplier_merge.with_survivors(master, loaded))
+    contracts = materialize(
+        supplier_merge.with_replacements(supplier_merge.reassigned(loaded, suppliers))
+    )
+    moved = supplier_merge.reassigned(received, suppliers).where("survivor_id != supplier_id")
+    removed = suppliers.selectExpr("*", "nullif(survivor_id, supplier_id) AS replaced_by")
+
+    def stage(table: Table, rows: DataFrame, mode: str) -> Staged:
+        return store.stage(table, rows.select(*table.columns), mode)
+
+    def stage_remaining(table: Table, rows: DataFrame) -> Staged:
+        replaced = rows.where("replaced_by IS NOT NULL").select(*table.columns, "replaced_by")
+        reports.table(f"removed_{table.name}", replaced)
+        return stage(table, rows.where("replaced_by IS NULL"), REPLACE)
+
+    for staged in run_together(
+        spark,
+        partial(stage, DELIVERIES, moved.withColumn("supplier_id", moved.survivor_id), UPSERT),
+        partial(stage_remaining, CONTRACTS, contracts),
+        partial(stage_remaining, SUPPLIERS, removed),
+    ):
+        store.publish(staged)
+    return supplier_merge.merge_summary(suppliers, contracts)
+
+
 def load_downloaded_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, files: DataFrame | None = None
 ) -> DataFrame:
