@@ -9,7 +9,9 @@ from larder.functions.sql import exprs
 from larder.operators.keyed import look_up
 from larder.sources.scratch import materialize
 
-_SMOOTHING = 0.01
+# Each category's word frequencies are mixed with this share of those of all titles, so that a stock
+# phrase which a small category happens to lack counts little against it.
+_POOLED_SHARE = 0.1
 
 # A word is a run of letters. One that follows a digit is a unit, such as a year or month, and one
 # that ends in 학교 is the buyer's name. Neither says anything about the goods.
@@ -59,18 +61,18 @@ def _classify(wordings: DataFrame, examples: DataFrame) -> DataFrame:
     """Each wording's likeliest category, and its posterior among those that use its words."""
     uses = examples.selectExpr("explode(words) AS word", "category_id", "titles")
     counts = materialize(uses.groupBy("word", "category_id").agg(F.expr("sum(titles) AS uses")))
-    vocabulary_size = counts.select("word").distinct().count()
-    all_uses = f"sum(titles * size(words)) + {_SMOOTHING * vocabulary_size}D"
+    pooled = counts.groupBy("word").agg(F.expr("sum(uses) AS pooled_uses"))
     totals = examples.groupBy("category_id").agg(
-        *exprs("ln(sum(titles)) AS prior", f"ln({_SMOOTHING}D / ({all_uses})) AS per_unused_word")
+        *exprs("sum(titles) AS titles", "sum(titles * size(words)) AS category_uses")
     )
-    evidence = look_up(wordings.selectExpr("words", "explode(words) AS word"), counts, ["word"])
-    known = evidence.groupBy("words").agg(F.expr("count(DISTINCT word) AS known_words"))
-    gains = evidence.groupBy("words", "category_id").agg(
-        F.expr(f"sum(log1p(uses / {_SMOOTHING}D)) AS gain")
+    (all_uses,) = counts.selectExpr("sum(uses)").first()
+    lift = f"uses / category_uses * {all_uses} / pooled_uses"
+    gains = counts.join(pooled, "word").join(totals, "category_id").selectExpr(
+        "word", "category_id", "titles", f"log1p({1 / _POOLED_SHARE - 1}D * {lift}) AS gain"
     )
-    scored = gains.join(known, "words").join(totals, "category_id")
-    score = "prior + known_words * per_unused_word + gain"
+    evidence = look_up(wordings.selectExpr("words", "explode(words) AS word"), gains, ["word"])
+    scored = evidence.groupBy("words", "category_id", "titles").agg(F.expr("sum(gain) AS gain"))
+    score = "ln(titles) + gain"
     odds = scored.selectExpr("*", f"exp({score} - max({score}) OVER (PARTITION BY words)) AS odds")
     return odds.groupBy("words").agg(
         *exprs("min(if(odds = 1, category_id, NULL)) AS category_id", "1 / sum(odds) AS confidence")
