@@ -7,8 +7,9 @@ texts. The counts of all others pass down whole. A rare expression is thus smoot
 counts and gets nearly the same probability from both models, instead of adding the noise of two
 small samples to their ratio. So does a topic or language that the toxic examples happen to lack.
 
-Words are 64-bit hashes whose top bits are the hash of their stem: their first letters. Arrays with
-two columns hold the ordinary class first and the toxic class second.
+Words are 64-bit hashes whose top bits are the hash of their stem: their first letters. The words
+of a stem that are too rare to be telling are counted as one, whose other bits are ``RARE``. Arrays
+with two columns hold the ordinary class first and the toxic class second.
 """
 
 from dataclasses import dataclass
@@ -41,6 +42,8 @@ _STEM_LETTERS = 4
 _WORD_BITS = 40
 _BIGRAM_MIXER = 0x2545F4914F6CDD1D
 
+RARE = (1 << _WORD_BITS) - 1
+
 
 def tokenize(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and digits of each text, then the boundary, as hashes."""
@@ -95,8 +98,8 @@ class ClassModels:
 
     own: _Table
     backoff: _Table
-    seen_words: _Table
-    unseen_words_by_stem: _Table
+    known_words: _Table
+    other_words_by_stem: _Table
 
     @classmethod
     def estimate(cls, vocabulary: pa.Table, frequent: pa.Table) -> "ClassModels":
@@ -122,8 +125,8 @@ class ClassModels:
         """Each text's log-likelihood per token under each model; its end counts as a token."""
         tokens = tokenize(texts)
         distinct = tokens.distinct.to_numpy()
-        alone = self.seen_words[distinct]
-        alone = np.where(alone > 0, alone, self.unseen_words_by_stem[distinct >> _WORD_BITS])
+        alone = self.known_words[distinct]
+        alone = np.where(alone > 0, alone, self.other_words_by_stem[distinct >> _WORD_BITS])
         context, word = _bigrams(tokens)
         likelihood = self.backoff[distinct].take(np.roll(tokens.codes, 1), axis=0)
         likelihood *= alone.take(tokens.codes, axis=0)
@@ -133,9 +136,9 @@ class ClassModels:
 
 
 def _word_probabilities(words: np.ndarray, continuations: np.ndarray) -> tuple[_Table, _Table]:
-    """P(word) for the seen words, and for "an unseen word" of each stem and of no known stem."""
-    totals = continuations.sum(axis=0)
-    own_words = _telling_part(continuations, totals)
+    """P(word) for the known words, and for "another word" of each stem and of no known stem."""
+    totals, is_known = continuations.sum(axis=0), words & RARE != RARE
+    own_words = _telling_part(continuations, totals) * is_known[:, None]
     stems, stem_of, stem_counts = _sum_by(words >> _WORD_BITS, continuations - own_words)
     own_stems = _telling_part(stem_counts, stem_counts.sum(axis=0))
 
@@ -146,11 +149,13 @@ def _word_probabilities(words: np.ndarray, continuations: np.ndarray) -> tuple[_
 
     pooled = (continuations - own_words).sum(axis=1)
     pooled_by_stem = stem_counts.sum(axis=1)
-    in_stem = (pooled - _DISCOUNT / 2) / pooled_by_stem[stem_of]
-    unseen_in_stem = _DISCOUNT / 2 * np.bincount(stem_of) / pooled_by_stem
-    seen = (own_words + by_stem[stem_of] * in_stem[:, None]) / (totals + 1)
-    unseen = by_stem * unseen_in_stem[:, None] / (totals + 1)
-    return _Table.of(words, seen, 0), _Table.of(stems, unseen, to_shared / (totals + 1))
+    in_stem = is_known * (pooled - _DISCOUNT / 2) / pooled_by_stem[stem_of]
+    known = (own_words + by_stem[stem_of] * in_stem[:, None]) / (totals + 1)
+    other = by_stem * (1 - np.bincount(stem_of, in_stem))[:, None] / (totals + 1)
+    return (
+        _Table.of(words[is_known], known[is_known], 0),
+        _Table.of(stems, other, to_shared / (totals + 1)),
+    )
 
 
 def _telling_part(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ on cross-validated ratios, turns the ratio into a score. Scoring is one pass wit
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +16,17 @@ from pyspark.sql import functions as F
 from larder.errors import require_columns
 from larder.functions.sql import exprs
 from larder.llm.documents import keyed_texts, whole_text, with_fields
-from larder.llm.kneser_ney import LEAST_TELLING_COUNT, ClassModels, distinct_bigrams
+from larder.llm.kneser_ney import LEAST_TELLING_COUNT, RARE, ClassModels, distinct_bigrams
 from larder.llm.words import bounded_slices
 from larder.operators.keyed import look_up
 from larder.operators.tally import stack
-from larder.session import run_together
 from larder.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
 _FOLDS = 3
 _CLASSES = (0, 1)
+_SLICE_BYTES = 2 << 20
 
 # Ratios beyond this many nats per word are compressed, so that no short text steers the curve.
 _RATIO_SCALE = 0.02
@@ -47,7 +46,8 @@ class ToxicityModel:
 
         @F.arrow_udf("score double, ordinary_log_likelihood double, toxic_log_likelihood double")
         def assessed(texts: pa.Array) -> pa.Array:
-            parts = [self.models.mean_log_likelihoods(texts[at]) for at in bounded_slices(texts)]
+            slices = bounded_slices(texts, _SLICE_BYTES)
+            parts = [self.models.mean_log_likelihoods(texts[at]) for at in slices]
             ordinary, toxic = np.vstack(parts).T
             score = _logistic(self.slope * _compressed(toxic - ordinary) + self.intercept)
             names = ["score", "ordinary_log_likelihood", "toxic_log_likelihood"]
@@ -70,11 +70,8 @@ def fit_toxicity(
     """
     sample = materialize(_labelled_sample(docs, labels, max_class_rows, max_class_bytes))
     counts = materialize(_bigram_counts(sample))
-    models, *held_out = run_together(
-        docs.sparkSession,
-        partial(_estimate, counts, range(_FOLDS)),
-        *(partial(_held_out_ratios, sample, counts, fold) for fold in range(_FOLDS)),
-    )
+    held_out = [_held_out_ratios(sample, counts, fold) for fold in range(_FOLDS)]
+    models = _estimate(counts, range(_FOLDS))
     ratios = pa.concat_tables(held_out).sort_by([("ratio", "ascending"), ("toxic", "ascending")])
     toxic = ratios["toxic"].to_numpy()
     if len(set(toxic)) < len(_CLASSES):
@@ -130,7 +127,7 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
 
 def _list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in bounded_slices(batch["text"]):
+        for at in bounded_slices(batch["text"], _SLICE_BYTES):
             context, word, owners = distinct_bigrams(batch["text"][at])
             marks = batch[at].select(["toxic", "fold"]).take(owners)
             names = ["context", "word", *marks.schema.names]
@@ -147,7 +144,9 @@ def _estimate(counts: DataFrame, folds: Sequence[int]) -> ClassModels:
                      word, 0L, 0L, least(count_0, 1), least(count_1, 1))
             AS (word, {", ".join(measures)})"""
     )
-    vocabulary = ends.groupBy("word").agg(*totals)
+    is_rare = f"greatest(count_0 + count_1, contexts_0 + contexts_1) < {LEAST_TELLING_COUNT}"
+    entry = F.expr(f"if({is_rare}, word | {RARE}, word) AS word")
+    vocabulary = ends.groupBy("word").agg(*totals).groupBy(entry).agg(*totals)
     frequent = seen.where(f"count_1 >= {LEAST_TELLING_COUNT}")
     return ClassModels.estimate(*(rows.toArrow().sort_by("word") for rows in (vocabulary, frequent)))
 
