@@ -260,7 +260,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     )
     differing = "window_print ^ item_print"
     finds = (f"bit_count({_block(differing, number)}) <= {slack}" for number in range(_BLOCKS))
-    met = probes.join(index, ["size", "block", "bits"]).where(
+    # Spark's size estimate ignores the flips, and would have the index broadcast however large.
+    met = probes.join(index.hint("merge"), ["size", "block", "bits"]).where(
         f"bit_count({differing}) <= {radius}"
         f" AND array_position(array({', '.join(finds)}), true) = block + 1"
     )
