@@ -22,7 +22,7 @@ _DESCRIPTION = b"filedesc:"
 
 
 class ArcRecord(NamedTuple):
-    """The header ``fields`` and the ``block`` after them; ``damage`` tells what is wrong, if any."""
+    """The header ``fields`` and the ``block`` after them; ``damage`` tells what is wrong."""
 
     fields: dict[str, bytes]
     block: bytes

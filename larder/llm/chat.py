@@ -22,7 +22,8 @@ from larder.operators.ranking import with_position
 from larder.session import split_skewed_joins
 from larder.sources.scratch import materialize
 
-_RENDERED = """text string, messages array<struct<role: string, start: long, stop: long, turns: int>>,
+_RENDERED = """text string,
+    messages array<struct<role: string, start: long, stop: long, turns: int>>,
     merges int, relabels int, insertions int, repair_cost double"""
 
 

@@ -47,7 +47,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """A host is blocked if, with this ``confidence``, over ``max_bad_rate`` of its pages are bad."""
+    """A host is blocked if its rate of bad pages exceeds ``max_bad_rate`` with ``confidence``."""
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
@@ -117,7 +117,7 @@ def host_reputations(
 
 
 def url_host() -> Column:
-    """What follows the first ``://`` of ``url`` up to ``/``, ``?`` or ``#``, with A to Z lowered."""
+    """What follows the first ``://`` of ``url`` up to ``/``, ``?`` or ``#``, A to Z lowered."""
     return F.translate(_url_part(1), ascii_uppercase, ascii_lowercase)
 
 
@@ -201,7 +201,7 @@ def beta_lower_bound(mean: Column, variance: Column, confidence: float) -> Colum
 
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
-    """A struct of the deciding ``rule``, as host and path, and its ``verdict``; null if none fits."""
+    """A struct of the deciding ``rule``, as host and path, and its ``verdict``, or null."""
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise SettingError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     dotted = F.concat(F.lit("."), "host")

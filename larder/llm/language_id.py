@@ -88,10 +88,10 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the likeliest language of ``text`` as ``lang_pred``, and its posterior ``score``.
+    """``docs`` with the likeliest language of ``text`` as ``lang_pred``, and its ``score``.
 
-    A null text, a text without a letter, and any text under a model without languages get ``und``
-    and 0. A tie goes to the language that sorts first.
+    The score is the posterior probability. A null text, a text without a letter, and any text under
+    a model without languages get ``und`` and 0. A tie goes to the language that sorts first.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -100,7 +100,7 @@ class TurnAutomaton:
         return 0.0 if known == role else self.rules.relabel_cost
 
     def cheapest(self, known: Sequence[str | None], entry: str) -> "Trellis":
-        """All cheapest ways through the turns with the ``known`` roles, from the state ``entry``."""
+        """All cheapest ways through the turns with the ``known`` roles, from ``entry``."""
         trellis = Trellis(entry)
         for own in known:
             trellis.advance(

@@ -239,7 +239,7 @@ def _one_batch(table: pa.Table) -> pa.RecordBatch:
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without its sorted, possibly overlapping ``spans``; the counts; the spans merged."""
+    """Each text without its sorted ``spans``, its counts, and the spans with overlaps merged."""
     bounds = spans.value_lengths().fill_null(0).to_numpy().cumsum()[:-1]
     starts, stops = (np.split(field.to_numpy(), bounds) for field in spans.flatten().flatten())
     rows = [_cut(text.as_py(), *span) for text, *span in zip(texts, starts, stops)]

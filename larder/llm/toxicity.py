@@ -1,8 +1,8 @@
 """Toxicity: how much likelier, per word, a text is under a toxic model than an ordinary one.
 
 The models are in ``larder.llm.kneser_ney``. Spark counts their bigrams over a bounded sample of the
-labelled documents, which also bounds the tables that are sent to the tasks. A logistic curve, fitted
-on cross-validated ratios, turns the ratio into a score. Scoring is one pass without a shuffle.
+labelled documents, which also bounds the tables that are sent to the tasks. A logistic curve,
+fitted on cross-validated ratios, turns the ratio into a score. Scoring is one pass with no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -148,7 +148,8 @@ def _estimate(counts: DataFrame, folds: Sequence[int]) -> ClassModels:
     entry = F.expr(f"if({is_rare}, word | {RARE}, word) AS word")
     vocabulary = ends.groupBy("word").agg(*totals).groupBy(entry).agg(*totals)
     frequent = seen.where(f"count_1 >= {LEAST_TELLING_COUNT}")
-    return ClassModels.estimate(*(rows.toArrow().sort_by("word") for rows in (vocabulary, frequent)))
+    tables = (rows.toArrow().sort_by("word") for rows in (vocabulary, frequent))
+    return ClassModels.estimate(*tables)
 
 
 def _held_out_ratios(sample: DataFrame, counts: DataFrame, fold: int) -> pa.Table:
