@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Null texts, nu
 rows and empty tables are treated as ``larder.llm`` describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from larder.llm.mixing import mix
 from larder.llm.queries import read_table, source_weights
 from larder.llm.simhash import drop_near_duplicates
 from larder.llm.toxicity import drop_toxic, fit_toxicity
-from larder.sources.scratch import materialize
+from larder.sources.scratch import distil
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = distil(partial(stage, spark, docs, sf_dir))
     return docs
