@@ -9,12 +9,12 @@ half as many rows of integers as the one before.
 
 import json
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.errors import SettingError
@@ -28,6 +28,9 @@ BLOCK_BYTES = 1024
 
 _NO_PARTNER = -1
 
+# Only orders the contents. Whether two are equal is always decided by their bytes.
+_LEAD = "xxhash64(content)"
+
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with the group of identical texts that each row is in.
@@ -97,39 +100,69 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
 def _name_by_rank(nodes: DataFrame) -> tuple[DataFrame, int]:
     """``nodes`` with the dense rank of their content as ``name``, and their greatest width.
 
-    The sort breaks ties by document and place, so a content that most documents share spreads over
-    many partitions. Each ranks its own slice. One row per slice, with its first and last content,
-    then tells at which rank each slice starts; so names do not depend on where the cuts fall.
+    Contents are sorted by a short ``lead`` and then by their bytes. The sort is cut into slices by
+    lead, document and place: so the cuts are chosen from a narrow sample, and a content that most
+    documents share spreads over many slices. Should a cut fall among different contents of one
+    lead, the sort is done again with cuts that heed the bytes. Each task ranks its own slice, and
+    one row per slice tells at which rank it starts; names do not depend on where the cuts fall.
     """
-    ordered = nodes.repartitionByRange("content", "doc", "place").sortWithinPartitions("content")
+    led = nodes.withColumn("lead", F.expr(_LEAD))
+    ranked, slices = _ranked_slices(led.repartitionByRange("lead", "doc", "place"))
+    if any(starmap(_is_tangled, pairwise(slices))):
+        ranked, slices = _ranked_slices(led.repartitionByRange("lead", "content", "doc", "place"))
+
+    starts, next_rank, last_content = {}, 0, None
+    for part in slices:
+        starts[part.slice] = next_rank - (part.low.edge == last_content)
+        next_rank, last_content = starts[part.slice] + part.high.rank + 1, part.high.edge
+    listed = json.dumps([starts.get(number, 0) for number in range(max(starts, default=0) + 1)])
+    name = F.get(F.from_json(F.lit(listed), "array<bigint>"), "slice") + F.col("rank")
+    widest = max((part.widest for part in slices), default=0)
+    return ranked.select("doc", "place", "width", name.alias("name")), widest
+
+
+def _ranked_slices(nodes: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The nodes with their ``slice`` and their ``rank`` in it, and an outline of each slice."""
+    ordered = nodes.sortWithinPartitions("lead", "content")
     sliced = ordered.withColumn("slice", F.spark_partition_id())
-    schema = f"{sliced.drop('content').schema.toDDL()}, rank long, edge binary"
+    schema = f"{sliced.drop('content').schema.toDDL()}, rank long, shares_lead boolean, edge binary"
     ranked = materialize(sliced.mapInArrow(_rank_sorted_slice, schema))
-    slices = ranked.groupBy("slice").agg(
-        *exprs("max(rank) AS top", "max(width) AS widest", "min(edge) AS low", "max(edge) AS high")
+    outlines = ranked.groupBy("slice").agg(
+        *exprs(
+            "min(struct(rank, lead, edge)) FILTER (WHERE edge IS NOT NULL) AS low",
+            "max(struct(rank, lead, edge)) FILTER (WHERE edge IS NOT NULL) AS high",
+            "min(lead) FILTER (WHERE shares_lead) AS lowest_shared",
+            "max(lead) FILTER (WHERE shares_lead) AS highest_shared",
+            "max(width) AS widest",
+        )
     )
+    return ranked, sorted(outlines.collect(), key=lambda part: part.slice)
 
-    starts, widest, next_rank, last_content = {}, 0, 0, None
-    for part in sorted(slices.collect(), key=lambda part: part.slice):
-        starts[part.slice] = next_rank - (part.low == last_content)
-        next_rank, last_content = starts[part.slice] + part.top + 1, part.high
-        widest = max(widest, part.widest)
-    listed = json.dumps([starts.get(number, 0) for number in range(max(starts, default=0) + 1)])
-    start = F.get(F.from_json(F.lit(listed), "array<bigint>"), "slice")
-    return ranked.select("doc", "place", "width", (start + F.col("rank")).alias("name")), widest
+
+def _is_tangled(before: Row, after: Row) -> bool:
+    """Whether two slices meet within a lead that has more than one content."""
+    lead = before.high.lead
+    return lead == after.low.lead and (
+        before.high.edge != after.low.edge or lead in (before.highest_shared, after.lowest_shared)
+    )
 
 
 def _rank_sorted_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace sorted contents by dense ranks from 0; keep each batch's outermost as ``edge``."""
-    rank, previous = -1, None
+    rank, last_lead, last_content = -1, None, None
     for batch in batches:
-        content = batch.column("content")
-        is_new = np.empty(len(content), bool)
-        is_new[0] = content[0].as_py() != previous
-        is_new[1:] = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
+        lead, content = batch["lead"], batch["content"]
+        is_new = _changes(content, last_content)
+        shares_lead = is_new & ~_changes(lead, last_lead)
         ranks = rank + np.cumsum(is_new)
-        rank, previous = ranks[-1], content[-1].as_py()
+        rank, last_lead, last_content = ranks[-1], lead[-1].as_py(), content[-1].as_py()
         edges = [None] * len(content)
-        edges[0], edges[-1] = content[0].as_py(), previous
-        ranked = batch.drop_columns("content").append_column("rank", pa.array(ranks))
-        yield ranked.append_column("edge", pa.array(edges, content.type))
+        edges[0], edges[-1] = content[0].as_py(), last_content
+        kept = batch.drop_columns("content")
+        columns = [*kept.columns, ranks, shares_lead, pa.array(edges, content.type)]
+        yield pa.record_batch(columns, [*kept.schema.names, "rank", "shares_lead", "edge"])
+
+
+def _changes(values: pa.Array, previous: object) -> np.ndarray:
+    differs = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+    return np.append(values[0].as_py() != previous, differs)
