@@ -69,7 +69,7 @@ def _bigrams(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, word and text number. A bigram counts once a text, so no one text makes it telling."""
+    """Context, word and text number. A bigram counts once a text, so none tells by repetition."""
     tokens = tokenize(texts)
     (context, word), owners = _bigrams(tokens), tokens.owners
     first = ~pd.Index((context * _BIGRAM_MIXER + word) * _BIGRAM_MIXER + owners).duplicated()
