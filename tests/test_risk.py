@@ -72,7 +72,7 @@ def test_thresholds_are_settings(spark, example_dir):
 
 @pytest.mark.parametrize("short_by, level", [(0, 0), (Decimal("0.01"), 1)])
 def test_a_top_up_is_just_enough_to_clear_its_alert(spark, example_dir, tmp_path, short_by, level):
-    plan = risk.replenishment_plan(spark, example_dir)
+    plan = risk.replenishment_plan(spark, example_dir, as_of=date(2024, 2, 15))
     orders = [
         (100 + n, row.school_id, 1, row.category_id, *[row.log_date] * 3, row.top_up - short_by)
         for n, row in enumerate(plan.collect())
@@ -82,6 +82,11 @@ def test_a_top_up_is_just_enough_to_clear_its_alert(spark, example_dir, tmp_path
     assert [labels[key].stockout_risk_level for key in by_month(plan)] == [level] * 5
 
 
+def test_schools_that_have_stopped_serving_get_no_order(spark, example_dir):
+    plan = risk.replenishment_plan(spark, example_dir)
+    assert by_month(plan).keys() == {(1, MEAT, 3), (1, KIMCHI, 3)}
+
+
 def test_the_balance_needs_a_category_with_a_cost(spark, tmp_path):
     data_dir = write_tables(tmp_path, WORKED_EXAMPLE | {CATEGORIES: [(MEAT, "육류", 0)]})
     with pytest.raises(NotEnoughDataError, match="cost per person"):
