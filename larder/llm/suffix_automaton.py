@@ -5,11 +5,11 @@ first word in that document) and ``passage`` (its words).
 """
 
 from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -24,13 +24,13 @@ class SuffixAutomaton:
     """Accepts every run of words that occurs in a reference passage, and knows where it first does.
 
     A word's symbol is its index in ``vocabulary``. ``moves`` holds state << 32 | symbol for every
-    transition, and ``targets`` where it leads. Per state, ``link`` is the suffix link, ``length``
-    that of its longest run, and ``first_end`` the earliest place at which its runs end.
+    transition, sorted, and ``targets`` where it leads. Per state, ``link`` is the suffix link,
+    ``length`` that of its longest run, and ``first_end`` the earliest place at which its runs end.
     """
 
     documents: list[tuple]
     vocabulary: pa.Array
-    moves: pd.Index
+    moves: np.ndarray
     targets: np.ndarray
     link: np.ndarray
     length: np.ndarray
@@ -50,19 +50,21 @@ class SuffixAutomaton:
         # A symbol that no word has parts the passages, so that no match runs from one to the next.
         symbols = np.insert(words.codes, words.offsets[1:], len(words.distinct))
         moves, link, length, first_index = _construct(symbols.tolist())
-        sources = np.repeat(np.arange(len(moves)), np.fromiter(map(len, moves), np.int64))
+        sources = np.repeat(np.arange(len(moves)), _integers(map(len, moves)))
+        codes = sources << 32 | _integers(chain.from_iterable(moves))
+        ascending = np.argsort(codes, kind="stable")
         return cls(
             documents,
             words.distinct,
-            pd.Index(sources << 32 | np.fromiter(chain.from_iterable(moves), np.int64)),
-            np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32),
-            np.array(link, np.int32),
-            np.array(length, np.int32),
-            np.insert(places, words.offsets[1:], 0)[first_index],
+            codes[ascending],
+            _integers(chain.from_iterable(map(dict.values, moves)))[ascending],
+            _integers(link),
+            _integers(length),
+            np.insert(places, words.offsets[1:], 0)[_integers(first_index)],
         )
 
     def repeated_spans(self, passages: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-        """The maximal runs of ``min_words`` or more that also occur earlier: doc, start and stop."""
+        """The maximal runs of ``min_words`` or more that also occur earlier: doc, start, stop."""
         words = split_words(passages["passage"])
         matched = self._matching_statistics(passages, words)
         is_extended = np.append(matched[1:] == matched[:-1] + 1, False)
@@ -75,26 +77,23 @@ class SuffixAutomaton:
     def _matching_statistics(self, passages: pa.RecordBatch, words: Words) -> np.ndarray:
         """For each word, the length of the longest run that ends there and has ended earlier.
 
-        All passages advance together, a word at a time. A transition counts only if its runs first
-        end before the word at hand; otherwise the match is shortened along the suffix links.
+        All passages take their steps together. A step follows the transition on the next word, if
+        its runs first end before that word; otherwise it shortens the match along the suffix link.
         """
         known = pc.index_in(words.distinct, self.vocabulary).fill_null(len(self.vocabulary) + 1)
         symbols, places = known.to_numpy()[words.codes], self._places(passages, words)
-        sizes, matched = words.counts, np.zeros(len(symbols), np.int64)
-        state, length = np.zeros((2, len(sizes)), np.int64)
-        for step in range(sizes.max(initial=0)):
-            seeking = np.flatnonzero(sizes > step)
-            while len(seeking):
-                at = words.offsets[seeking] + step
-                move = self.moves.get_indexer(state[seeking] << 32 | symbols[at])
-                target = self.targets[move]
-                goes_on = (move >= 0) & (self.first_end[target] < places[at])
-                state[seeking[goes_on]] = target[goes_on]
-                length[seeking[goes_on]] += 1
-                matched[at[goes_on]] = length[seeking[goes_on]]
-                seeking = seeking[~goes_on & (state[seeking] > 0)]
-                state[seeking] = self.link[state[seeking]]
-                length[seeking] = self.length[state[seeking]]
+        matched = np.zeros(len(symbols), np.int64)
+        at, end = words.offsets[:-1], words.offsets[1:]
+        state, length = np.zeros((2, len(at)), np.int64)
+        while (is_open := at < end).any():
+            at, end, state, length = at[is_open], end[is_open], state[is_open], length[is_open]
+            wanted = state << 32 | symbols[at]
+            move = self.moves.searchsorted(wanted, side="right") - 1
+            target = self.targets[move]
+            goes_on = (self.moves[move] == wanted) & (self.first_end[target] < places[at])
+            fallback = np.maximum(self.link[state], 0, dtype=np.int64)
+            matched[at] = length = np.where(goes_on, length + 1, self.length[fallback])
+            at, state = at + (goes_on | (state == 0)), np.where(goes_on, target, fallback)
         return matched
 
     def _places(self, passages: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -108,6 +107,10 @@ class SuffixAutomaton:
         return np.array(ranks, np.int64)[owners] << _WORD_BITS | numbers
 
 
+def _integers(values: Iterable[int]) -> np.ndarray:
+    return np.fromiter(values, np.int32)
+
+
 def _sort_keys(docs: pa.StructArray) -> list[tuple]:
     """Document keys as tuples that sort by ascending id, null last."""
     ids = docs.field("id")
@@ -116,29 +119,33 @@ def _sort_keys(docs: pa.StructArray) -> list[tuple]:
 
 
 def _construct(symbols: list[int]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
-    """The online construction (Blumer et al., 1985): moves, links, lengths and first ends."""
-    moves, link, length, first_end = [{}], [-1], [0], [0]
-    last = 0
-    for index, symbol in enumerate(symbols):
-        state, last = last, len(moves)
-        moves.append({})
-        link.append(0)
-        length.append(index + 1)
-        first_end.append(index)
-        while state >= 0 and (target := moves[state].setdefault(symbol, last)) == last:
+    """The online construction (Blumer et al., 1985): moves, links, lengths and first ends.
+
+    State n is that of the first n symbols, so those states and the moves between them are laid out
+    beforehand. Clones come after them.
+    """
+    moves = [{symbol: state} for state, symbol in enumerate(symbols, 1)] + [{}]
+    link = [-1] + [0] * len(symbols)
+    length = list(range(len(moves)))
+    first_end = [0] + length[:-1]
+    for last, symbol in enumerate(symbols, 1):
+        state = link[last - 1]
+        while state >= 0 and symbol not in (own := moves[state]):
+            own[symbol] = last
             state = link[state]
         if state < 0:
             continue
-        if length[target] == length[state] + 1:
+        target, shorter = own[symbol], length[state] + 1
+        if length[target] == shorter:
             link[last] = target
             continue
         clone = len(moves)
         moves.append(moves[target].copy())
         link.append(link[target])
-        length.append(length[state] + 1)
+        length.append(shorter)
         first_end.append(first_end[target])
         link[target] = link[last] = clone
-        while state >= 0 and moves[state][symbol] == target:
-            moves[state][symbol] = clone
+        while state >= 0 and (own := moves[state])[symbol] == target:
+            own[symbol] = clone
             state = link[state]
     return moves, link, length, first_end
