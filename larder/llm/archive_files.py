@@ -1,8 +1,8 @@
 """Web archives as files on any file system that Spark can reach, plain or gzipped by record."""
 
-import gzip
 import io
 import zlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +10,52 @@ from pyspark.sql import functions as F
 from larder.sources.folders import rename
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 8 << 10
 
 
 class ArchiveStream:
     """Reads an archive's bytes, unpacking them as it goes. Corrupt gzip data ends the stream."""
 
     def __init__(self, content: bytes) -> None:
-        raw = io.BytesIO(content)
-        self._stream = gzip.GzipFile(fileobj=raw) if content.startswith(_GZIP_MAGIC) else raw
+        self._chunks = _inflated(content) if content.startswith(_GZIP_MAGIC) else iter([content])
+        self._chunk = io.BytesIO()
         self.is_corrupt = False
 
     def line(self) -> bytes:
         """The next line with its line end, or nothing at the end."""
-        return self._guarded(self._stream.readline, -1)
+        parts = [self._chunk.readline()]
+        while not parts[-1].endswith(b"\n") and self._advance():
+            parts.append(self._chunk.readline())
+        return b"".join(parts)
 
     def take(self, length: int) -> bytes:
         """The next ``length`` bytes, or as many as there are. A false length allocates nothing."""
-        chunks = []
-        while length and (chunk := self._guarded(self._stream.read1, min(length, _CHUNK_BYTES))):
-            chunks.append(chunk)
-            length -= len(chunk)
-        return b"".join(chunks)
+        parts = [self._chunk.read(length)]
+        while (length := length - len(parts[-1])) and self._advance():
+            parts.append(self._chunk.read(length))
+        return b"".join(parts)
 
-    def _guarded(self, read, size: int) -> bytes:
+    def _advance(self) -> bool:
         try:
-            return b"" if self.is_corrupt else read(size)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+            self._chunk = io.BytesIO(next(self._chunks))
+        except StopIteration:
+            return False
+        except zlib.error:
             self.is_corrupt = True
-            return b""
+            return False
+        return True
+
+
+def _inflated(content: bytes) -> Iterator[bytes]:
+    """The data of successive gzip members. Small chunks suit members of one record each."""
+    offset = 0
+    while offset < len(content):
+        member = zlib.decompressobj(wbits=31)
+        while not member.eof:
+            if not (chunk := content[offset : offset + _CHUNK_BYTES]):
+                raise zlib.error("the last gzip member is cut off")
+            yield member.decompress(chunk)
+            offset += len(chunk) - len(member.unused_data)
 
 
 def gzip_member(record: bytes) -> bytes:

@@ -69,7 +69,7 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
         length = fields.get("content-length", "")
-        yield fields, stream.take(int(length) if length.isdecimal() else 0)
+        yield fields, stream.take(int(length) if length.isdecimal() and len(length) < 19 else 0)
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
