@@ -193,7 +193,7 @@ def load_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Check the submitted deliveries: store the sound ones with a total, quarantine the rest."""
     store = Store(spark, data_dir, work_dir)
     masters = deliveries.Masters(*store.read_all(*DELIVERIES.parents))
-    checked = deliveries.with_status(store.read_first_contents(DELIVERIES), masters)
+    checked = materialize(deliveries.with_status(store.read_first_contents(DELIVERIES), masters))
     is_accepted = f"status = '{deliveries.ACCEPTED}'"
     reports = Reports(store, "load_deliveries")
     written = run_together(
