@@ -9,6 +9,8 @@ from larder.session import split_skewed_joins
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+KEY_TYPE = "struct<id: long, variant: long>"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -21,10 +23,12 @@ def word_count() -> Column:
 
 
 def document_key() -> Column:
-    """A key that is never null: the id, and a hash that parts different texts of one id."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("variant")
-    )
+    """A key that is never null: the id, and a hash that parts different texts of one id.
+
+    Its fields are declared nullable, as they are once read from Parquet. Otherwise a join of the
+    two would cast one side, and shuffle it again even if it is partitioned by the key already.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def id_order(doc: str = "doc") -> Column:

@@ -30,14 +30,22 @@ from pyspark.sql import functions as F
 from larder.errors import SettingError
 from larder.functions.sql import exprs
 from larder.llm.anchors import anchored_passages
-from larder.llm.documents import WORD, id_order, keyed_texts, whole_text, with_fields, with_results
+from larder.llm.documents import (
+    KEY_TYPE,
+    WORD,
+    id_order,
+    keyed_texts,
+    whole_text,
+    with_fields,
+    with_results,
+)
 from larder.llm.suffix_automaton import SuffixAutomaton
 from larder.llm.words import bounded_slices
 from larder.operators.keyed import look_up
 from larder.session import shuffle_width
 from larder.sources.scratch import distil, materialize
 
-_DOC = "doc struct<id: long, variant: long>"
+_DOC = f"doc {KEY_TYPE}"
 _SPANS = f"{_DOC}, start long, stop long"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 

@@ -1,6 +1,7 @@
 """Block naming against grouping by the text itself."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -44,6 +45,13 @@ def test_the_filter_keeps_one_row_of_each_text(spark):
     assert bag(kept, "doc_id", "text") == Counter(keepers)
 
 
+def test_the_filter_shuffles_whole_rows_once(spread_out, sample_dir, capsys):
+    docs = queries.read_table(spread_out, sample_dir, "documents")
+    drop_exact_duplicates(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert not bag(exact_duplicates(documents(spark, [])), "kept")
 
