@@ -122,12 +122,12 @@ def _revise_features(
 
     touched = new.groupBy("school_id").agg(F.expr("min(meal_date) AS since"))
     recency = "PARTITION BY school_id, menu_type, meal_date < since ORDER BY meal_date DESC"
+    nearby = with_ids_of(store.read(SEEN_MEALS), new, "school_id")
     in_reach = (
-        with_ids_of(store.read(SEEN_MEALS), new, "school_id")
-        .join(touched, "school_id")
+        nearby.join(touched, "school_id")
         .selectExpr("*", "true AS has_recipe", f"row_number() OVER ({recency}) AS age")
         .where(f"meal_date >= since OR age <= {max(demand.TRAILING_ROWS, long_lag)}")
     )
-    history = demand.with_history(demand.daily_demand(in_reach, recipes), long_lag)
+    history = demand.with_history(demand.daily_demand(in_reach, recipes, nearby.count()), long_lag)
     revised = demand.feature_rows(history, long_lag).join(touched, "school_id")
     store.upsert(table, revised.where("base_date >= since").drop("since"))
