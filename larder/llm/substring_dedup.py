@@ -210,10 +210,13 @@ def _match_by_broadcast(
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            spans = []
             for shard in batch["shard"].unique():
                 automaton = SuffixAutomaton(**automata.value[shard.as_py()])
                 asking = batch.filter(pc.equal(batch["shard"], shard))
-                yield automaton.repeated_spans(asking, settings.min_words)
+                spans.append(automaton.repeated_spans(asking, settings.min_words))
+            if spans:
+                yield _merged(pa.concat_batches(spans))
 
     return passages.mapInArrow(stream, _SPANS)
 
@@ -227,7 +230,7 @@ def _match_by_shuffle(
         if asking.num_rows == 0:
             return pa.table({})
         automaton = SuffixAutomaton.of(_one_batch(shard))
-        return pa.table(automaton.repeated_spans(_one_batch(asking), settings.min_words))
+        return pa.table(_merged(automaton.repeated_spans(_one_batch(asking), settings.min_words)))
 
     def by_lane(rows: DataFrame, lane: str):
         lanes = shards.selectExpr("shard", f"ceil(demand / {settings.lane_bytes}) AS lanes")
@@ -242,6 +245,26 @@ def _match_by_shuffle(
     return copies.cogroup(streams).applyInArrow(match, _SPANS)
 
 
+def _merged(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """The same words in fewer spans: those of a document that overlap or touch become one.
+
+    A text with many near copies is matched window by window, which gives a span for every word.
+    """
+    if spans.num_rows == 0:
+        return spans
+    ids, variants = spans["doc"].field("id"), spans["doc"].field("variant")
+    key = [np.asarray(field) for field in (variants, ids.fill_null(0), ids.is_null())]
+    order = np.lexsort([spans["start"].to_numpy(), *key])
+    starts, stops = (spans[name].to_numpy()[order] for name in ("start", "stop"))
+    opens_doc = np.any([field[order[1:]] != field[order[:-1]] for field in key], axis=0)
+    # Each document is shifted beyond the one before, so that one running maximum serves them all.
+    shifts = np.append(0, np.cumsum(opens_doc)) * (stops.max() + 1)
+    reach = np.maximum.accumulate(stops + shifts)
+    heads = np.flatnonzero(starts + shifts > np.append(-1, reach[:-1]))
+    columns = [spans["doc"].take(order[heads]), starts[heads], np.maximum.reduceat(stops, heads)]
+    return pa.record_batch(columns, spans.schema.names)
+
+
 def _one_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.concat_batches(table.to_batches())
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from larder.llm import queries, queries_sql
 from larder.llm.anchors import anchored_passages
-from larder.llm.substring_dedup import RepeatSettings, remove_repeats
+from larder.llm.documents import KEY_TYPE
+from larder.llm.substring_dedup import RepeatSettings, _match_by_broadcast, remove_repeats
 from larder.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import bag, documents, in_duckdb, odd_rows, prose, words_of
 
@@ -89,6 +90,21 @@ def test_repeats_go_however_the_shards_meet_their_passages(spread_out, rows, bro
     assert Counter((*counts, *words_of(text)) for *counts, text in found) == expected
 
 
+def test_a_copy_matched_window_by_window_leaves_its_task_as_whole_spans(spark):
+    words = [f"w{number}" for number in range(120)]
+    copies = [(1, 0), (1, 1), (None, 0), (0, 0)]
+    windows = [
+        (doc, start, " ".join(words[start : start + 20]), start % 7)
+        for doc in [(-1, 0), *copies]
+        for start in [*range(30), *range(50, 70), 89]
+    ]
+    schema = f"doc {KEY_TYPE}, start int, passage string, shard long"
+    passages = spark.createDataFrame(windows, schema).repartition(1)
+    spans = _match_by_broadcast(passages.where("doc.id = -1"), passages, RepeatSettings())
+    found = Counter((tuple(doc), start, stop) for doc, start, stop in spans.collect())
+    assert found == Counter((doc, *span) for doc in copies for span in [(0, 49), (50, 109)])
+
+
 def test_the_layout_around_a_removed_span_stays(spark):
     docs = documents(spark, [(1, "a b c d"), (2, " x\n\na  b\tc y\r\nb c d")])
     cleaned = remove_repeats(docs, RepeatSettings(min_words=3)).orderBy("doc_id").collect()
