@@ -122,7 +122,8 @@ def forecast_error_by_ingredient(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Show per ingredient whether the winning model beats simply repeating the last value."""
-    return _contest(Store(spark, data_dir, work_dir), settings).errors_by_ingredient()
+    store = Store(spark, data_dir, work_dir)
+    return _contest(store, settings, kept=("ingredient_id", "lag_1")).errors_by_ingredient()
 
 
 def forecast_backtest(
